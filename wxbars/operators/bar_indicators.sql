@@ -4,7 +4,7 @@ SELECT market, timestamp, WTI_Close, WTI_Open, WTI_High, WTI_Low, WTI_Volume, WT
        CASE WHEN count(WTI_Close) OVER w20 = 20 THEN avg(WTI_Close) OVER w20 END AS price_sma_20,
        CASE WHEN count(*) OVER w14 = 14
                  AND avg(gain) OVER w14 + avg(loss) OVER w14 <> 0
-            THEN 100.0 * avg(gain) OVER w14 / (avg(gain) OVER w14 + avg(loss) OVER w14) END AS price_rsi,
+            THEN 100.0 * (avg(gain) OVER w14 / (avg(gain) OVER w14 + avg(loss) OVER w14)) END AS price_rsi,
        WTI_High - WTI_Low AS price_range,
        row_number() OVER (PARTITION BY market ORDER BY timestamp) - 1 AS row_index
 FROM (

@@ -59,7 +59,7 @@ def rsi(df: DataFrame, c: str = "WTI_Close", n: int = 14, keys=("market",),
     mean_gain = F.avg("_gain").over(frame)
     mean_loss = F.avg("_loss").over(frame)
     full = F.count(F.lit(1)).over(frame) == n
-    value = F.when(full, F.try_divide(F.lit(100.0) * mean_gain, mean_gain + mean_loss))
+    value = F.when(full, F.lit(100.0) * F.try_divide(mean_gain, mean_gain + mean_loss))
     return out.withColumn(name, value).drop("_delta", "_gain", "_loss")
 
 

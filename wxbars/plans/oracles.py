@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-_FOLDERS = ("operators", "sources", "plans")
+_FOLDERS = ("operators", "sources", "plans", "models")
 
 # Query name -> SQL file stem.
 ORACLE_FILES = {
@@ -42,6 +42,17 @@ ORACLE_FILES = {
     "build_feature_table": "build_feature_table",
     "join_prices_weather": "join_prices_weather",
     "weather_price_coverage": "weather_price_coverage",
+    "describe_numeric": "describe_numeric",
+    "histogram": "histogram",
+    "correlation_matrix": "correlation_matrix",
+    "table_profile": "table_profile",
+    "data_size": "data_size",
+    "trend_series": "trend_series",
+    "overlay_series": "overlay_series",
+    "validate_shifts": "validate_shifts",
+    "chronological_split": "chronological_split",
+    "contiguous_folds": "contiguous_folds",
+    "naive_forecast_metrics": "naive_forecast_metrics",
 }
 
 

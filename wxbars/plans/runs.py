@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxbars.operators import grids, price_bars, timeseries
-from wxbars.plans import features
+from pyspark.sql import functions as F
+
+from wxbars.operators import grids, price_bars, profile, splits, timeseries, validate
+from wxbars.plans import features, linear_jobs, reports
+from wxbars.session import materialize, work_path
 from wxbars.sources import grid_files, tables
 
 
@@ -177,3 +180,99 @@ def join_prices_weather(spark: SparkSession, folder: str) -> DataFrame:
 def weather_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return features.weather_price_coverage(_bars(spark, folder), _weather(spark, folder),
                                            feature_rows(spark, folder))
+
+
+# Profiles and checks of the feature table ---------------------------------
+
+def describe_numeric(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.describe_numeric(feature_rows(spark, folder))
+
+
+def histogram(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.histogram(feature_rows(spark, folder), reports.HISTOGRAM_COLUMNS, 20)
+
+
+def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.correlation_matrix(feature_rows(spark, folder))
+
+
+def table_profile(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.table_profile(feature_rows(spark, folder))
+
+
+def data_size(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.data_size(feature_rows(spark, folder))
+
+
+def trend_series(spark: SparkSession, folder: str) -> DataFrame:
+    return profile.long_series(feature_rows(spark, folder), reports.TREND_MEASURES)
+
+
+def overlay_series(spark: SparkSession, folder: str) -> DataFrame:
+    return feature_rows(spark, folder).select(*features.FEATURE_KEYS, "WTI_Close", "temp_surface")
+
+
+def validate_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.validate_shifts(feature_rows(spark, folder))
+
+
+def required_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return validate.required_columns(spark, feature_rows(spark, folder))
+
+
+def feature_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.quality_report(spark, materialize(feature_rows(spark, folder)))
+
+
+def exploration_tables(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.exploration_tables(materialize(feature_rows(spark, folder)))
+
+
+def feature_csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.csv_round_trip(spark, feature_rows(spark, folder),
+                                  work_path(spark, "feature-csv"))
+
+
+# Splits and linear models -------------------------------------------------
+
+def chronological_split(spark: SparkSession, folder: str) -> DataFrame:
+    return splits.chronological_split(feature_rows(spark, folder)) \
+        .select(*features.FEATURE_KEYS, "is_test")
+
+
+def random_split(spark: SparkSession, folder: str) -> DataFrame:
+    return splits.random_split(feature_rows(spark, folder), features.FEATURE_KEYS, 0.2, 42) \
+        .select(*features.FEATURE_KEYS, "is_test")
+
+
+def contiguous_folds(spark: SparkSession, folder: str) -> DataFrame:
+    train = splits.chronological_split(feature_rows(spark, folder)).where(~F.col("is_test"))
+    return splits.contiguous_folds(train, 3).select(*features.FEATURE_KEYS, "fold")
+
+
+def fit_ols(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.fit_ols(spark, feature_rows(spark, folder))
+
+
+def fit_ridge(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.fit_ridge(spark, feature_rows(spark, folder))
+
+
+def fit_ridge_per_market(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.fit_ridge_per_market(feature_rows(spark, folder))
+
+
+def ridge_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.ridge_forecast(feature_rows(spark, folder))
+
+
+def ridge_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.ridge_holdout_metrics(feature_rows(spark, folder))
+
+
+def naive_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.naive_forecast_metrics(feature_rows(spark, folder))
+
+
+def model_readiness(spark: SparkSession, folder: str) -> DataFrame:
+    return linear_jobs.model_readiness(spark, feature_rows(spark, folder))

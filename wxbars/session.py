@@ -51,3 +51,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh folder name below the checkpoint folder for one run's output."""
     return f"{checkpoint_dir(spark).rstrip('/')}/wxbars-work/{name}-{uuid.uuid4().hex}"
+
+
+def materialize(df):
+    """Compute a DataFrame once into the shared checkpoint folder and cut its
+    lineage, so later jobs (and retries after a lost executor) read the
+    stored rows instead of recomputing the whole plan."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
