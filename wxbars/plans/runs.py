@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxbars.operators import grids, price_bars, profile, splits, timeseries, validate
-from wxbars.plans import features, linear_jobs, reports
+from wxbars.plans import boosting_jobs, features, linear_jobs, reports
 from wxbars.session import materialize, work_path
 from wxbars.sources import grid_files, tables
 
@@ -276,3 +276,57 @@ def naive_forecast_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 def model_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return linear_jobs.model_readiness(spark, feature_rows(spark, folder))
+
+
+# Boosted trees --------------------------------------------------------------
+
+def fit_boosted_regularized(spark: SparkSession, folder: str) -> DataFrame:
+    return boosting_jobs.fit_boosted_regularized(feature_rows(spark, folder))
+
+
+def fit_boosted(spark: SparkSession, folder: str) -> DataFrame:
+    return boosting_jobs.fit_boosted_plain(feature_rows(spark, folder))
+
+
+def fit_boosted_preset(spark: SparkSession, folder: str) -> DataFrame:
+    rows, model = boosting_jobs.fit_boosted_preset(feature_rows(spark, folder))
+    return rows.where(~F.col("is_test")).select(*features.FEATURE_KEYS,
+                                                 model.prediction().alias("Predicted"))
+
+
+def boost_stump(spark: SparkSession, folder: str) -> DataFrame:
+    return boosting_jobs.boost_stump_predictions(feature_rows(spark, folder))
+
+
+def grid_search_boosting(spark: SparkSession, folder: str) -> DataFrame:
+    return boosting_jobs.grid_search(spark, materialize(feature_rows(spark, folder)))
+
+
+def tuned_boosting_job(spark: SparkSession, folder: str) -> DataFrame:
+    return boosting_jobs.tuned_boosting_job(spark, materialize(feature_rows(spark, folder)),
+                                            work_path(spark, "tuned-boosting"))
+
+
+def preset_boosting_job(spark: SparkSession, folder: str) -> DataFrame:
+    preds, _ = boosting_jobs.preset_boosting_job(
+        spark, feature_rows(spark, folder), work_path(spark, "preset-boosting"))
+    return preds
+
+
+def top_split_features(spark: SparkSession, folder: str) -> DataFrame:
+    _, model = boosting_jobs.fit_boosted_preset(feature_rows(spark, folder))
+    return boosting_jobs.top_split_features(spark, model)
+
+
+def model_save_reload(spark: SparkSession, folder: str) -> DataFrame:
+    return boosting_jobs.save_and_reload(spark, feature_rows(spark, folder),
+                                         work_path(spark, "preset-model"))
+
+
+def score_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Train and save the preset model, then score every complete feature row
+    with the model loaded back from storage."""
+    rows = materialize(feature_rows(spark, folder))
+    out_dir = work_path(spark, "preset-boosting")
+    boosting_jobs.preset_boosting_job(spark, rows, out_dir)
+    return boosting_jobs.score_rows(spark, rows, f"{out_dir}/model")
