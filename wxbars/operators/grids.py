@@ -107,21 +107,29 @@ def field_means(messages: DataFrame) -> DataFrame:
 def _per_file_variables(messages: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
     """One row per file: date, and per catalog variable its messages, valid
     cells and cell sum, by conditional aggregation (a pivot on known values)."""
+    return per_file_from_summaries(message_summaries(messages), columns)
+
+
+def per_file_from_summaries(summaries: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """The per-file aggregation over already de-duplicated message summaries."""
     aggs = [_first_message().alias("m")]
     for i, (variable, _) in enumerate(columns):
         hit = F.col("variable") == F.lit(variable)
         aggs += [F.count_if(hit).alias(f"_msgs{i}"),
                  F.sum(F.when(hit, F.col("valid_cells"))).alias(f"_cells{i}"),
                  F.sum(F.when(hit, F.col("cell_sum"))).alias(f"_sum{i}")]
-    return (message_summaries(messages).groupBy("source_file").agg(*aggs)
+    return (summaries.groupBy("source_file").agg(*aggs)
             .withColumn("market", F.col("m.market"))
             .withColumn("date", F.to_date("m.valid_time")).drop("m"))
 
 
 def weather_wide_table(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per file with the mean of each catalog variable (NULL if none)."""
-    columns = catalog_columns(catalog)
-    wide = _per_file_variables(messages, columns)
+    return wide_from_summaries(message_summaries(messages), catalog_columns(catalog))
+
+
+def wide_from_summaries(summaries: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    wide = per_file_from_summaries(summaries, columns)
     means = [F.when(F.col(f"_cells{i}") > 0,
                     F.col(f"_sum{i}") / F.col(f"_cells{i}")).alias(name)
              for i, (_, name) in enumerate(columns)]
@@ -135,7 +143,12 @@ def add_wind_speeds(df: DataFrame) -> DataFrame:
 def reduce_weather_archive(messages: DataFrame, catalog: DataFrame) -> DataFrame:
     """The weather table: one dated row per complete file with the variable
     means and the two wind speeds; a file missing any of them is dropped."""
-    out = add_wind_speeds(weather_wide_table(messages, catalog))
+    return weather_from_summaries(message_summaries(messages), catalog_columns(catalog))
+
+
+def weather_from_summaries(summaries: DataFrame, columns: list[tuple[str, str]]) -> DataFrame:
+    """Complete weather rows from de-duplicated message summaries."""
+    out = add_wind_speeds(wide_from_summaries(summaries, columns))
     measures = [c for c in out.columns if c not in ("source_file", "market", "date")]
     return out.dropna(how="any", subset=measures)
 

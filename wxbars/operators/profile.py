@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,24 +27,25 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample stddev, min, interpolated quartiles and max per column.
 
-    Quartiles are exact (`percentile` interpolates at position p * (count - 1));
-    `describe_numeric_approx` offers sketch-based percentiles for columns too
-    large to hold their distinct values per task.
+    The columns are unpivoted into (column_name, x) rows by a narrow
+    generator and summarised by one aggregation grouped by column, which keeps
+    the generated code small however many columns there are.  Quartiles are
+    exact (`percentile` interpolates at position p * (count - 1));
+    `describe_cells_approx` offers sketch-based percentiles for columns too
+    large to hold their distinct values in one task.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(_q(c)).alias(f"c{i}"), F.avg(_q(c)).alias(f"m{i}"),
-                 F.stddev_samp(_q(c)).alias(f"s{i}"), F.min(_q(c)).alias(f"lo{i}"),
-                 F.percentile(_q(c), [0.25, 0.5, 0.75]).alias(f"q{i}"),
-                 F.max(_q(c)).alias(f"hi{i}")]
-    rows = [F.struct(F.lit(c).alias("column_name"), F.col(f"c{i}").alias("count"),
-                     F.col(f"m{i}").alias("mean"), F.col(f"s{i}").alias("stddev"),
-                     F.col(f"lo{i}").alias("min"), F.col(f"q{i}")[0].alias("q25"),
-                     F.col(f"q{i}")[1].alias("q50"), F.col(f"q{i}")[2].alias("q75"),
-                     F.col(f"hi{i}").alias("max"))
-            for i, c in enumerate(cols)]
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column_name"),
+                 _q(c).cast("double").alias("x")) for i, c in enumerate(cols)])))
+    return (values.groupBy("_pos", "column_name")
+            .agg(F.count("x").alias("count"), F.avg("x").alias("mean"),
+                 F.stddev_samp("x").alias("stddev"), F.min("x").alias("min"),
+                 F.percentile("x", [0.25, 0.5, 0.75]).alias("_q"), F.max("x").alias("max"))
+            .orderBy("_pos")
+            .select("column_name", "count", "mean", "stddev", "min",
+                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
+                    F.col("_q")[2].alias("q75"), "max"))
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
@@ -79,26 +82,60 @@ def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
 def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Pearson r for every ordered column pair over rows where both are present.
 
-    NULL with fewer than two such rows or zero variance (the division is
-    guarded instead of raising).  Each unordered pair is aggregated once and
-    emitted in both orders, so the matrix is exactly symmetric; the diagonal
-    is exactly 1 where defined.
+    NULL with fewer than two such rows or zero variance, never an error.
+    Each task reduces its rows to masked Gram matrices with numpy (pair
+    counts, sums, sums of squares and cross-products, all restricted to rows
+    where both columns are present); a Spark aggregation adds the tasks'
+    matrices cell by cell, so only k x k numbers per statistic reach the
+    driver.  Columns are shifted by their minimum first, which keeps the sums
+    well conditioned and makes a constant column's variance exactly zero.
+    Each unordered pair is computed once and mirrored, so r(a, b) = r(b, a),
+    and the diagonal is exactly 1 where defined.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    aggs, rows = [], []
-    for i, a in enumerate(cols):
-        aggs.append(F.when(F.regr_sxx(_q(a), _q(a)) > 0, F.lit(1.0)).alias(f"r{i}_{i}"))
-        for j in range(i + 1, len(cols)):
-            b = cols[j]
-            r = F.try_divide(F.regr_sxy(_q(b), _q(a)),
-                             F.sqrt(F.regr_sxx(_q(b), _q(a)) * F.regr_syy(_q(b), _q(a))))
-            aggs.append(r.alias(f"r{i}_{j}"))
-    for i, a in enumerate(cols):
-        for j, b in enumerate(cols):
-            cell = f"r{min(i, j)}_{max(i, j)}"
-            rows.append(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                                 F.col(cell).alias("r")))
-    return df.agg(*aggs).select(F.inline(F.array(*rows)))
+    k = len(cols)
+    spark = df.sparkSession
+    mins = df.agg(*[F.min(_q(c)).alias(f"m{i}") for i, c in enumerate(cols)]).first()
+    shift = np.array([mins[f"m{i}"] if mins[f"m{i}"] is not None else 0.0 for i in range(k)])
+
+    def gram(batches):
+        n = np.zeros((k, k)); s = np.zeros((k, k)); q = np.zeros((k, k)); p = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float)
+            present = ~np.isnan(x)
+            xc = np.where(present, x - shift, 0.0)
+            m = present.astype(float)
+            n += m.T @ m
+            s += xc.T @ m
+            q += (xc * xc).T @ m
+            p += xc.T @ xc
+        cells = np.arange(k * k)
+        yield pd.DataFrame({
+            "stat": np.repeat(np.arange(4), k * k),
+            "cell": np.tile(cells, 4),
+            "v": np.concatenate([n.ravel(), s.ravel(), q.ravel(), p.ravel()])})
+
+    values = df.select(*[_q(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
+    totals = (values.mapInPandas(gram, "stat int, cell int, v double")
+              .groupBy("stat", "cell").agg(F.sum("v").alias("v")).collect())
+    mats = np.zeros((4, k * k))
+    for r in totals:
+        mats[r.stat, r.cell] = r.v
+    n, s, q, p = (m.reshape(k, k) for m in mats)
+    rows = []
+    for i in range(k):
+        for j in range(k):
+            a, b = min(i, j), max(i, j)
+            cnt = n[a, b]
+            r = None
+            if cnt >= 2:
+                sxx = q[a, b] - s[a, b] ** 2 / cnt
+                syy = q[b, a] - s[b, a] ** 2 / cnt
+                if sxx > 0 and syy > 0:
+                    r = 1.0 if a == b else float(
+                        (p[a, b] - s[a, b] * s[b, a] / cnt) / np.sqrt(sxx * syy))
+            rows.append((cols[i], cols[j], r))
+    return spark.createDataFrame(rows, "col_a string, col_b string, r double")
 
 
 def _type_name(t: T.DataType) -> str:

@@ -21,6 +21,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wxbars.operators import grids, price_bars, timeseries
 
@@ -42,6 +43,10 @@ LEADS = {"forecast_temp_surface": "temp_surface"}
 FEATURE_COLUMNS = (["market", "timestamp"] + PRICE_COLUMNS + WEATHER_COLUMNS
                    + list(LAGS) + list(LEADS) + ["source_file"])
 NUMERIC_FEATURES = PRICE_COLUMNS + WEATHER_COLUMNS + list(LAGS) + list(LEADS)
+FEATURE_SCHEMA = T.StructType(
+    [T.StructField("market", T.StringType()), T.StructField("timestamp", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in NUMERIC_FEATURES]
+    + [T.StructField("source_file", T.StringType())])
 
 DEFAULT_START = dt.date(2025, 1, 1)
 DEFAULT_END = dt.date(2025, 12, 31)
@@ -49,7 +54,11 @@ DEFAULT_END = dt.date(2025, 12, 31)
 
 def price_rows(quotes: DataFrame) -> DataFrame:
     """Typed bars with indicators over each market's whole history."""
-    return timeseries.price_indicators(price_bars.load_price_bars(quotes)).drop("row_index")
+    return price_rows_from_bars(price_bars.load_price_bars(quotes))
+
+
+def price_rows_from_bars(bars: DataFrame) -> DataFrame:
+    return timeseries.price_indicators(bars).drop("row_index")
 
 
 def join_prices_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxbars.operators import grids, price_bars, profile, splits, timeseries, validate
-from wxbars.plans import boosting_jobs, features, linear_jobs, reports
+from wxbars.plans import boosting_jobs, features, linear_jobs, reports, stores
 from wxbars.session import materialize, work_path
 from wxbars.sources import grid_files, tables
 
@@ -193,7 +193,7 @@ def histogram(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return profile.correlation_matrix(feature_rows(spark, folder))
+    return profile.correlation_matrix(materialize(feature_rows(spark, folder)))
 
 
 def table_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,3 +330,16 @@ def score_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     out_dir = work_path(spark, "preset-boosting")
     boosting_jobs.preset_boosting_job(spark, rows, out_dir)
     return boosting_jobs.score_rows(spark, rows, f"{out_dir}/model")
+
+
+# Stored bars --------------------------------------------------------------
+
+UPSERT_CUTOFF = "2025-07-01 00:00:00"
+
+
+def upsert_price_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the bars of quotes loaded before the cutoff, merge the later
+    quotes into them in place, and return the stored table."""
+    root = work_path(spark, "bars-store")
+    return stores.upsert_price_bars(spark, _quotes(spark, folder), f"{root}/bars",
+                                    f"{root}/quarantine", UPSERT_CUTOFF)
