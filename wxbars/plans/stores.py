@@ -40,12 +40,15 @@ def _write_partitions(df: DataFrame, path: str, partition_cols) -> None:
      .partitionBy(*partition_cols).parquet(path))
 
 
-def _touched(spark: SparkSession, path: str, keys: DataFrame) -> DataFrame | None:
+def _touched(spark: SparkSession, path: str, keys: DataFrame,
+             schema: T.StructType) -> DataFrame | None:
     """Stored rows of the partitions named by `keys` (a semi join, which
-    dynamic partition pruning turns into a partition filter)."""
+    dynamic partition pruning turns into a partition filter), read with the
+    table's declared schema so an empty table still reads."""
     if not path_exists(spark, path):
         return None
-    return spark.read.parquet(path).join(F.broadcast(keys), keys.columns, "left_semi")
+    return (spark.read.schema(schema).parquet(path)
+            .join(F.broadcast(keys), keys.columns, "left_semi"))
 
 
 # Daily bars ---------------------------------------------------------------
@@ -61,7 +64,7 @@ def merge_quotes(spark: SparkSession, quotes: DataFrame, bars_path: str,
     """
     incoming = price_bars.bars_with_versions(quotes)
     markets = incoming.select("market").distinct()
-    stored = _touched(spark, bars_path, markets)
+    stored = _touched(spark, bars_path, markets, incoming.schema)
     candidates = incoming if stored is None else \
         incoming.unionByName(stored.select(*BAR_STORE_COLUMNS))
     key = F.struct(*[F.col(c) for c in price_bars.VERSION_ORDER])
@@ -112,7 +115,7 @@ def merge_messages(spark: SparkSession, messages: DataFrame, catalog: DataFrame,
     columns = grids.catalog_columns(catalog)
     incoming = grids.message_summaries(messages).withColumn("bucket", _bucket())
     parts = incoming.select("bucket").distinct()
-    stored = _touched(spark, summaries_path, parts)
+    stored = _touched(spark, summaries_path, parts, incoming.schema)
     merged = incoming if stored is None else incoming.unionByName(
         stored.select(*incoming.columns))
     merged = merged.dropDuplicates(["source_file", "message_no"]).checkpoint(eager=True)
