@@ -82,8 +82,14 @@ def shift_and_fill(joined: DataFrame, keys=("market",), order_by=FEATURE_ORDER)
 def build_feature_table(quotes: DataFrame, messages: DataFrame, catalog: DataFrame,
                         start: dt.date = DEFAULT_START, end: dt.date = DEFAULT_END) -> DataFrame:
     """Raw price quotes and decoded grid messages to the feature table."""
-    joined = join_prices_weather(price_rows(quotes),
-                                 grids.reduce_weather_archive(messages, catalog))
+    return features_from(price_bars.load_price_bars(quotes),
+                         grids.reduce_weather_archive(messages, catalog), start, end)
+
+
+def features_from(bars: DataFrame, weather: DataFrame, start: dt.date = DEFAULT_START,
+                  end: dt.date = DEFAULT_END) -> DataFrame:
+    """The feature table from typed bars and weather rows."""
+    joined = join_prices_weather(price_rows_from_bars(bars), weather)
     in_window = joined.where(F.col("timestamp").between(F.lit(start), F.lit(end)))
     return shift_and_fill(in_window)
 

@@ -178,8 +178,8 @@ def join_prices_weather(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def weather_price_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    return features.weather_price_coverage(_bars(spark, folder), _weather(spark, folder),
-                                           feature_rows(spark, folder))
+    bars, weather = _bars(spark, folder), _weather(spark, folder)
+    return features.weather_price_coverage(bars, weather, features.features_from(bars, weather))
 
 
 # Profiles and checks of the feature table ---------------------------------
