@@ -184,3 +184,23 @@ def long_series(df: DataFrame, measures: Sequence[str],
     return df.select(*keys, F.inline(F.array(*[
         F.struct(F.lit(m).alias("measure"), _q(m).cast("double").alias("value"))
         for m in measures])))
+
+
+def correlation_by_group(df: DataFrame, target: str, cols: Sequence[str],
+                         keys: Sequence[str]) -> DataFrame:
+    """Pearson r of `target` with each column within every group.
+
+    One aggregation grouped by the keys (three `regr_*` aggregates per
+    column, partial aggregation before the shuffle) gives per group and
+    column the pair count and r over rows where both values are present;
+    r is NULL with fewer than two such rows or zero variance.
+    """
+    aggs = []
+    for i, c in enumerate(cols):
+        y, x = _q(target), _q(c)
+        aggs += [F.regr_count(y, x).alias(f"n{i}"),
+                 F.try_divide(F.regr_sxy(y, x),
+                              F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x))).alias(f"r{i}")]
+    rows = [F.struct(F.lit(c).alias("feature"), F.col(f"n{i}").alias("n"),
+                     F.col(f"r{i}").alias("r")) for i, c in enumerate(cols)]
+    return df.groupBy(*keys).agg(*aggs).select(*keys, F.inline(F.array(*rows)))

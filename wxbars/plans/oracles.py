@@ -53,6 +53,7 @@ ORACLE_FILES = {
     "chronological_split": "chronological_split",
     "contiguous_folds": "contiguous_folds",
     "naive_forecast_metrics": "naive_forecast_metrics",
+    "weather_price_correlation": "weather_price_correlation",
 }
 
 

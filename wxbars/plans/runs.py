@@ -343,3 +343,9 @@ def upsert_price_bars(spark: SparkSession, folder: str) -> DataFrame:
     root = work_path(spark, "bars-store")
     return stores.upsert_price_bars(spark, _quotes(spark, folder), f"{root}/bars",
                                     f"{root}/quarantine", UPSERT_CUTOFF)
+
+
+def weather_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, how strongly the close moves with each weather feature."""
+    return profile.correlation_by_group(feature_rows(spark, folder), "WTI_Close",
+                                        features.WEATHER_COLUMNS, ["market"])
