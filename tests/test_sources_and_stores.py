@@ -3,7 +3,6 @@
 import datetime as dt
 import struct
 
-from pyspark.sql import functions as F
 
 from wxbars.plans import reports, stores
 from wxbars.sources import grid_files
@@ -97,3 +96,13 @@ def test_read_price_feeds_numbers_lines_and_keeps_text(spark, tmp_path):
     bars = price_bars.load_price_bars(read_price_feeds(spark, str(tmp_path)))
     got = {str(r.timestamp): (r.WTI_Close, r.WTI_Volume) for r in bars.collect()}
     assert got == {"2023-01-03": (76.93, 338520.0), "2023-01-02": (80.47, None)}
+
+
+def test_list_archive_lists_one_level_grib_files(spark, tmp_path):
+    for rel in ["M1/a.grib", "M1/b.GRIB", "M1/c.grib.idx", "M1/old/d.grib", "M2/e.grib"]:
+        f = tmp_path / rel
+        f.parent.mkdir(parents=True, exist_ok=True)
+        f.write_bytes(b"x")
+    listing = grid_files.list_archive(spark, str(tmp_path))
+    names = sorted(r.path.rsplit("/", 1)[-1] for r in listing.collect())
+    assert names == ["a.grib", "e.grib"]
