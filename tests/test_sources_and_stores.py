@@ -106,3 +106,10 @@ def test_list_archive_lists_one_level_grib_files(spark, tmp_path):
     listing = grid_files.list_archive(spark, str(tmp_path))
     names = sorted(r.path.rsplit("/", 1)[-1] for r in listing.collect())
     assert names == ["a.grib", "e.grib"]
+
+
+def test_command_line_lists_every_job(capsys):
+    from wxbars.__main__ import jobs, main
+    assert main(["--list"]) == 0
+    listed = capsys.readouterr().out.split()
+    assert "build_feature_table" in listed and listed == sorted(jobs())
