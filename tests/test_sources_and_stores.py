@@ -113,3 +113,20 @@ def test_command_line_lists_every_job(capsys):
     assert main(["--list"]) == 0
     listed = capsys.readouterr().out.split()
     assert "build_feature_table" in listed and listed == sorted(jobs())
+
+
+def test_feature_build_job_writes_all_outputs(spark, data_dir, tmp_path):
+    from wxbars.plans import jobs
+    folder = f"{data_dir}/sf0.001"
+    out = str(tmp_path / "run")
+    first = jobs.run_feature_build(spark, folder, out).count()
+    written = jobs.run_feature_build(spark, folder, out)
+    assert written.count() == first
+    nulls = {r.column_name: r.null_count for r in spark.read.parquet(f"{out}/null_counts").collect()}
+    assert set(nulls) == set(written.columns)
+    assert spark.read.parquet(f"{out}/quarantine").columns == [
+        "market", "feed_file", "line_no", "quote_date", "reason"]
+    preds = jobs.run_ridge_job(spark, written, str(tmp_path / "ridge"))
+    assert preds.columns == ["market", "timestamp", "source_file", "Actual", "Predicted"]
+    assert spark.read.parquet(str(tmp_path / "ridge" / "metrics")).columns == [
+        "n", "mse", "rmse", "r2"]
