@@ -189,3 +189,12 @@ def test_r2_edge_cases(spark):
     assert metrics.regression_metrics(one).first().r2 is None
     assert metrics.regression_metrics(exact).first().r2 == 1.0
     assert metrics.regression_metrics(missed).first().r2 == 0.0
+
+
+def test_sort_by_time_puts_missing_dates_last(spark):
+    import datetime as dt
+    df = spark.createDataFrame([("m", None, "b"), ("m", dt.date(2024, 1, 2), "a"),
+                                ("m", dt.date(2024, 1, 1), "z"), ("m", dt.date(2024, 1, 1), "y")],
+                               "market string, timestamp date, source_file string")
+    got = [(str(r.timestamp), r.source_file) for r in timeseries.sort_by_time(df).collect()]
+    assert got == [("2024-01-01", "y"), ("2024-01-01", "z"), ("2024-01-02", "a"), ("None", "b")]

@@ -128,3 +128,14 @@ def price_indicators(bars: DataFrame, keys=("market",), order_by=("timestamp",),
     out = rsi(out, "WTI_Close", rsi_rows, keys, order_by)
     out = out.withColumn("price_range", price_range("WTI_High", "WTI_Low"))
     return row_index(out, keys, order_by)
+
+
+def sort_by_time(df: DataFrame, order_by=("timestamp",), keys=("market",),
+                 tie_breakers=("source_file",)) -> DataFrame:
+    """Rows in series and time order, missing times last, ties broken by the
+    given columns so the order is total.  A global sort: Spark range-partitions
+    the rows, so no task holds more than its share."""
+    cols = [F.col(k).asc_nulls_last() for k in keys]
+    cols += [F.col(c).asc_nulls_last() for c in order_by]
+    cols += [F.col(c).asc_nulls_last() for c in tie_breakers if c in df.columns]
+    return df.orderBy(*cols)
