@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from wxbars.llm.packing import pack_documents
 from wxbars.llm.quality_rules import judge_quality
+from wxbars.llm.simhash_dedup import near_duplicates
 from wxbars.llm.topk_search import top_k_search
 from wxbars.llm.url_filter import filter_urls
 
@@ -28,3 +32,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Host, path, deciding rule and verdict for every page."""
     return filter_urls(read(spark, folder, "pages"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint and near-duplicate component of every document."""
+    return near_duplicates(read(spark, folder, "documents"), shingle_words=3, max_distance=3)
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document cut and packed into windows of 4096 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return pack_documents(read(spark, folder, "documents"), tokenizer)
