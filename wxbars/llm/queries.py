@@ -6,12 +6,21 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wxbars.llm.main_text import extract_main_text
 from wxbars.llm.packing import pack_documents
+from wxbars.llm.pseudonyms import pseudonymise
 from wxbars.llm.quality_rules import judge_quality
 from wxbars.llm.simhash_dedup import near_duplicates
 from wxbars.llm.topk_search import top_k_search
 from wxbars.llm.url_filter import filter_urls
 
+# The key of the pseudonyms; set it to a secret, and keep it to undo them.
+KEY_SETTING = "spark.wxbars.pseudonym.key"
+
+
+def pseudonym_key(spark: SparkSession) -> bytes:
+    return spark.conf.get(KEY_SETTING, "not a secret").encode()
+
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -43,3 +52,14 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut and packed into windows of 4096 tokens."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     return pack_documents(read(spark, folder, "documents"), tokenizer)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    return extract_main_text(read(spark, folder, "pages"))
+
+
+def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal data."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return pseudonymise(docs, pseudonym_key(spark), count_col="n_replaced")
