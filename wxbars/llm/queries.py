@@ -11,6 +11,7 @@ from wxbars.llm.packing import pack_documents
 from wxbars.llm.pseudonyms import pseudonymise
 from wxbars.llm.quality_rules import judge_quality
 from wxbars.llm.simhash_dedup import near_duplicates
+from wxbars.llm.suffix_dedup import remove_repeated_passages
 from wxbars.llm.topk_search import top_k_search
 from wxbars.llm.url_filter import filter_urls
 
@@ -54,6 +55,13 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_documents(read(spark, folder, "documents"), tokenizer)
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when repeated passages of 50 bytes go."""
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return remove_repeated_passages(docs, length=50).select(
+        "row.doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+
+
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return extract_main_text(read(spark, folder, "pages"))
