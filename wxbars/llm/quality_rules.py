@@ -149,8 +149,10 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     judged = judged.withColumn("base_failed", failed).withColumn("kept", ~failed & enough)
     added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "clean_text",
              "base_failed", "kept"]
-    return judged.select(*[F.col("_row")[c].alias(c) for c in docs.columns if c not in added],
-                         *added)
+    # A filter on a result must not be pushed down to where it would repeat all
+    # the work above, so the rows leave through a generator.
+    return judged.select(F.inline(F.array(F.struct(
+        *[F.col("_row")[c].alias(c) for c in docs.columns if c not in added], *added))))
 
 
 def keep_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:

@@ -339,7 +339,7 @@ def _cut(chunk: Chunk, table: pa.Table, back: pa.Table, schema: pa.Schema) -> pa
             kept = chunk.data[start:end][~gone].tobytes()
             spans = int(gone[0]) + int((gone[1:] & ~gone[:-1]).sum())
         values = {"n_bytes": len(text), "n_removed": n_removed, "n_spans": spans,
-                  "kept_sha256": sha256(kept).hexdigest(), "kept": kept}
+                  "kept_sha256": sha256(kept).hexdigest(), "kept": kept.decode("utf-8", "ignore")}
         for name in rows:
             rows[name].append(values[name])
         start = end
@@ -363,9 +363,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
 
     Returns the columns of `docs` but the text in `row`, with `n_bytes`,
     `n_removed`, `n_spans` (removed stretches) and `kept_sha256`, and with
-    `with_text` what is left as the binary `kept`.  Ids are whole numbers; rows
-    without one count as later than all others.  A null text is empty.  Repeated
-    rows have the same id and so leave each other alone.
+    `with_text` what is left as `kept`, where a character that a cut went through
+    is gone as a whole.  Ids are whole numbers; rows without one count as later
+    than all others.  A null text is empty.  Repeated rows have the same id and so
+    leave each other alone.
     """
     text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
@@ -394,10 +395,10 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
     layout = T.StructType([chunked.schema["row"], *(
         T.StructField(n, kind) for n, kind in (
             ("n_bytes", T.LongType()), ("n_removed", T.LongType()), ("n_spans", T.LongType()),
-            ("kept_sha256", T.StringType()), ("kept", T.BinaryType()))
+            ("kept_sha256", T.StringType()), ("kept", T.StringType()))
         if with_text or n != "kept")])
     arrow = {"n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64(),
-             "kept_sha256": pa.string(), "kept": pa.binary()}
+             "kept_sha256": pa.string(), "kept": pa.string()}
 
     def cut(table: pa.Table, back: pa.Table) -> pa.Table:
         schema = pa.schema([table.schema.field("row"),
@@ -410,3 +411,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str
         send_passages, SENT_DDL).groupBy("range").applyInArrow(
         lambda t: _compare_passages(t, length), BACK_DDL)
     return by_chunk.cogroup(shared.unionByName(judged).groupBy("chunk")).applyInArrow(cut, layout)
+
+
+def drop_repeated_passages(docs: DataFrame, length: int = LENGTH, id_col: str = "doc_id",
+                           text_col: str = "text") -> DataFrame:
+    """The documents with repeated passages cut out of their text.  All rows and
+    columns stay, even where nothing is left of a text."""
+    cut = remove_repeated_passages(docs, length, id_col, text_col, with_text=True)
+    return cut.select(*[(F.col("kept") if c == text_col else F.col("row")[c]).alias(c)
+                        for c in docs.columns])
