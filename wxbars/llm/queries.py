@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxbars.llm.main_text import extract_main_text
 from wxbars.llm.packing import pack_documents
+from wxbars.llm.piece_coding import decode_pieces, encode_pieces
 from wxbars.llm.pseudonyms import pseudonymise
+from wxbars.llm.quality_model import fit_quality, score_quality
 from wxbars.llm.quality_rules import judge_quality
 from wxbars.llm.simhash_dedup import near_duplicates
 from wxbars.llm.suffix_dedup import remove_repeated_passages
@@ -71,3 +73,16 @@ def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data."""
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return pseudonymise(docs, pseudonym_key(spark), count_col="n_replaced")
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Piece ids of every document and the text that they decode to."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read(spark, folder, "documents"), model)
+    return decode_pieces(encoded, model)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of every document by a model fitted on labelled ones."""
+    docs = read(spark, folder, "documents")
+    return score_quality(docs, fit_quality(docs, read(spark, folder, "labels")))
