@@ -26,7 +26,7 @@ WINDOW = 4096
 OPEN_WINDOWS = 16
 MERGED_PARTITIONS = 64     # partitions whose leftovers are merged together
 END_OF_TEXT = 2
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 WORDS_AT_ONCE = 2_000
 
 
@@ -34,14 +34,12 @@ class WordTokens:
     """Token ids by white-space separated word, which the tokenizer never joins.
 
     Most words recur, so each is encoded once and looked up from then on.  New
-    words are encoded in long strings with a special token between them.
+    words are encoded many at a time, with a space between them.
     """
 
-    def __init__(self, path: str, separator: str = "<|endoftext|>"):
+    def __init__(self, path: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.separator = separator
-        self.separator_id = self.tokenizer.token_to_id(separator)
         self.clear()
 
     def clear(self) -> None:
@@ -49,25 +47,24 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def _encode(self, words: list[bytes]) -> list[np.ndarray]:
+    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and how many each has."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        joined = self.separator.join(texts)
-        if joined.count(self.separator) > len(texts) - 1:
-            return [np.array(e.ids, np.uint32) for e in
-                    self.tokenizer.encode_batch(texts, add_special_tokens=False)]
-        ids = np.array(self.tokenizer.encode(joined, add_special_tokens=False).ids, np.uint32)
-        cuts = np.flatnonzero(ids == self.separator_id)
-        return [part[i > 0:] for i, part in enumerate(np.split(ids, cuts))]
+        found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
+        sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
+        begins = np.fromiter((begin for begin, _ in found.offsets), np.int64, len(found.ids))
+        word = np.searchsorted(np.cumsum(sizes), begins, side="right")
+        return np.array(found.ids, np.uint32), np.bincount(word, minlength=len(words))
 
     def learn(self, words: set[bytes]) -> None:
         new = [w for w in words if w not in self.codes]
-        found = [ids for start in range(0, len(new), WORDS_AT_ONCE)
-                 for ids in self._encode(new[start:start + WORDS_AT_ONCE])]
-        if new:
-            self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-            self.ids = np.concatenate([self.ids, *found])
-            lengths = np.fromiter(map(len, found), np.int64, len(found))
-            self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(lengths)])
+        if not new:
+            return
+        ids, counts = zip(*(self._encode(new[start:start + WORDS_AT_ONCE])
+                            for start in range(0, len(new), WORDS_AT_ONCE)))
+        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
+        self.ids = np.concatenate([self.ids, *ids])
+        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
 
     def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of each text in turn."""
