@@ -20,35 +20,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from wxbars.llm.token_cache import WordCache
 from wxbars.session import materialize
 
 WINDOW = 4096
 OPEN_WINDOWS = 16
 MERGED_PARTITIONS = 64     # partitions whose leftovers are merged together
 END_OF_TEXT = 2
-CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 2_000
 
 
-class WordTokens:
-    """Token ids by white-space separated word, which the tokenizer never joins.
-
-    Most words recur, so each is encoded once and looked up from then on.  New
-    words are encoded many at a time, with a space between them.
-    """
+class WordTokens(WordCache):
+    """A tokenizer whose ids never depend on more than a white-space separated word."""
 
     def __init__(self, path: str):
+        super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.clear()
 
-    def clear(self) -> None:
-        self.codes: dict[bytes, int] = {}
-        self.ids = np.zeros(0, np.uint32)
-        self.ends = np.zeros(1, np.int64)
+    def split(self, text: bytes) -> list[bytes]:
+        return text.split()
 
-    def _encode(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all words in turn, and how many each has."""
+    def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        # One string with spaces is much faster than a call for each word.
         texts = [w.decode("utf-8", "replace") for w in words]
         found = self.tokenizer.encode(" ".join(texts), add_special_tokens=False)
         sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 1
@@ -56,28 +49,6 @@ class WordTokens:
         word = np.searchsorted(np.cumsum(sizes), begins, side="right")
         return np.array(found.ids, np.uint32), np.bincount(word, minlength=len(words))
 
-    def learn(self, words: set[bytes]) -> None:
-        new = [w for w in words if w not in self.codes]
-        if not new:
-            return
-        ids, counts = zip(*(self._encode(new[start:start + WORDS_AT_ONCE])
-                            for start in range(0, len(new), WORDS_AT_ONCE)))
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-        self.ids = np.concatenate([self.ids, *ids])
-        self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
-
-    def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """Ids of each text in turn."""
-        if len(self.codes) > CACHED_WORDS:
-            self.clear()
-        split = [t.split() for t in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-            starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
-            before = np.cumsum(lengths) - lengths
-            yield self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
-
 
 _TOKENS: dict[str, WordTokens] = {}
 
