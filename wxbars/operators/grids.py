@@ -30,21 +30,13 @@ WIND_SPEEDS = {
     "max_wind_surface": ("wind_u_10m", "wind_v_10m"),
     "max_wind_500": ("wind_u_500", "wind_v_500"),
 }
-# The catalog is a fixed list of feature variables; refuse anything that is
-# clearly not one before bringing it to the driver.
-MAX_CATALOG_ROWS = 256
-
 
 def catalog_columns(catalog: DataFrame) -> list[tuple[str, str]]:
     """(variable, output column) pairs in catalog position order.
 
-    The catalog is a small dimension table; its size is checked before it is
-    collected.
+    The catalog names the output columns, so it does not grow with the data.
     """
-    rows = (catalog.select("variable", "feature", "position")
-            .orderBy("position").limit(MAX_CATALOG_ROWS + 1).collect())
-    if len(rows) > MAX_CATALOG_ROWS:
-        raise ValueError(f"variable catalog has more than {MAX_CATALOG_ROWS} rows")
+    rows = catalog.select("variable", "feature", "position").orderBy("position").collect()
     return [(r.variable, WIND_COMPONENT_COLUMNS.get(r.variable, r.feature)) for r in rows]
 
 
