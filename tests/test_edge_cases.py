@@ -117,6 +117,14 @@ def test_histogram_keeps_empty_bins_and_maximum(spark):
     assert [r["count"] for r in got] == [1, 1, 0, 1]
 
 
+def test_correlation_is_null_where_shared_rows_are_constant(spark):
+    # The first column varies, but only where the second is missing.
+    rows = [(0.08, float(i * i)) for i in range(11)] + [(0.01, None), (5.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double").repartition(3)
+    got = {(r.col_a, r.col_b): r.r for r in profile.correlation_matrix(df).collect()}
+    assert got == {("a", "a"): 1.0, ("b", "b"): 1.0, ("a", "b"): None, ("b", "a"): None}
+
+
 def test_constant_column_correlation_is_null(spark):
     df = spark.createDataFrame([(1.0, 2.0), (1.0, 3.0), (1.0, 5.0)], "a double, b double")
     got = {(r.col_a, r.col_b): r.r for r in profile.correlation_matrix(df).collect()}

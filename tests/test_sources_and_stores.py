@@ -5,8 +5,9 @@ import struct
 
 
 from wxbars.plans import reports, stores
+from wxbars.plans.versions import StoredTable
 from wxbars.sources import grid_files
-from wxbars.sources.tables import PRICE_QUOTES_SCHEMA
+from wxbars.sources.tables import GRID_MESSAGES_SCHEMA, PRICE_QUOTES_SCHEMA, variable_catalog
 
 
 def test_scan_keeps_one_level_grib_files_only(spark):
@@ -44,11 +45,12 @@ def test_decoder_runs_on_executors(spark, tmp_path):
 def test_csv_round_trip_is_lossless(spark, tmp_path):
     df = spark.createDataFrame(
         [("M", dt.date(2025, 1, 2), 0.1 + 0.2, None, "/f/a.grib"),
-         ("M", dt.date(2025, 1, 3), 1e-300, -2.5e10, "/f/b.grib")],
+         ("M", dt.date(2025, 1, 3), 1e-300, -2.5e10, "/f/b.grib"),
+         (" M ", None, 0.0, 1.0, ' say "a, b"\\ '), ("N", None, None, None, "two\nlines")],
         "market string, timestamp date, WTI_Close double, lag_volume double, source_file string")
     back = reports.csv_round_trip(spark, df, str(tmp_path / "csv"))
     assert back.columns == df.columns
-    assert sorted(back.collect()) == sorted(df.collect())
+    assert sorted(back.collect(), key=str) == sorted(df.collect(), key=str)
 
 
 def test_missing_csv_folder_fails(spark, tmp_path):
@@ -78,24 +80,77 @@ def test_merge_is_idempotent_and_latest_wins(spark, tmp_path):
     stores.merge_quotes(spark, later, bars, quarantine)
     twice = sorted((r.timestamp, r.WTI_Close) for r in stores.read_bars(spark, bars).collect())
     assert once == twice == [(dt.date(2025, 1, 2), 12.0), (dt.date(2025, 1, 3), 11.0)]
-    rejected = spark.read.parquet(quarantine).select("feed_file", "reason").collect()
+    rejected = stores.read_rejects(spark, quarantine).collect()
     assert [(r.feed_file, r.reason) for r in rejected] == [("N_1.csv", "bad_date")]
 
 
+def test_quarantine_keeps_rejects_of_earlier_batches(spark, tmp_path):
+    t0 = dt.datetime(2025, 1, 1)
+    bars, quarantine = str(tmp_path / "bars"), str(tmp_path / "q")
+    for line in (1, 2, 2):
+        batch = spark.createDataFrame([_quote("M", "M_1.csv", line, "bad", "5", t0)],
+                                      PRICE_QUOTES_SCHEMA)
+        stores.merge_quotes(spark, batch, bars, quarantine)
+    assert sorted(r.line_no for r in stores.read_rejects(spark, quarantine).collect()) == [1, 2]
+    assert stores.read_bars(spark, bars).count() == 0
+
+
+def test_stored_table_is_replaced_as_a_whole(spark, tmp_path):
+    def rows(*values):
+        return spark.createDataFrame(values, "k string, v int")
+
+    table = StoredTable(spark, str(tmp_path / "t"), rows(("a", 1)).schema, "k", buckets=8)
+    start = rows(("a", 1), ("b", 1), ("c", 1), ("d", 1))
+    table.replace(start, table.touched_by(start))
+    touched = table.touched_by(rows(("a", 0)))
+    assert {f.split("bucket=")[1].split("/")[0] for f in table.read(touched).inputFiles()} == {
+        str(b) for b in touched}
+    kept = table.read().where(~table.bucket().isin(touched)).collect()
+    # A merge that stops before its manifest is complete changes nothing.
+    rows(("a", 9)).withColumn("bucket", table.bucket()).write.partitionBy("bucket").parquet(
+        f"{table.path}/rows/00000002-stopped")
+    (tmp_path / "t" / "manifest" / "00000002-stopped").mkdir()
+    assert table.read().count() == 4
+    # A bucket can lose all its rows.
+    table.replace(rows(("a", 2)).where("false"), touched)
+    assert sorted(table.read().collect()) == sorted(kept)
+
+
+def test_features_go_when_their_file_moves_to_an_unpriced_day(spark, data_dir, tmp_path):
+    loaded, noon = dt.datetime(2025, 2, 1), dt.datetime(2025, 1, 2, 12)
+    bars, summaries, weather, features = (str(tmp_path / n) for n in "bswf")
+    stores.merge_quotes(spark, spark.createDataFrame(
+        [_quote("M", "M_1.csv", 1, "1/2/2025", "10", loaded)], PRICE_QUOTES_SCHEMA), bars)
+    catalog = variable_catalog(spark, f"{data_dir}/sf0.001")
+
+    def message(number, variable, time):
+        return ("/g/M/x.grib", number, "M", variable, 2, "surface", time, 1, 1, [1.0], loaded)
+
+    complete = [message(i, r.variable, noon) for i, r in enumerate(catalog.collect(), start=2)]
+    earlier = [message(1, "Total precipitation", noon - dt.timedelta(days=1))]
+    found = []
+    for batch in (complete, earlier):
+        markets = stores.merge_messages(spark, spark.createDataFrame(batch, GRID_MESSAGES_SCHEMA),
+                                        catalog, summaries, weather)
+        stores.refresh_features(spark, markets, bars, weather, features)
+        found.append(stores.read_features(spark, features).count())
+    assert found == [1, 0]
+
+
 def test_read_price_feeds_numbers_lines_and_keeps_text(spark, tmp_path):
     from wxbars.operators import price_bars
     from wxbars.sources.price_feeds import read_price_feeds
     # Made-up feed lines in the raw layout, newest first, CRLF line ends.
     text = ('Date,Price,Open,High,Low,Vol.,Change %\r\n'
-            '01/03/2023,76.93,80.57,81.50,76.60,338.52K,-4.40%\r\n'
-            '01/02/2023,80.47,80.30,81.36,79.50,,0.22%\r\n')
-    (tmp_path / "HB00001_202301.csv").write_text(text)
+            '06/18/2031,41.50,40.00,42.25,39.75,12.50K,3.75%\r\n'
+            '06/17/2031,40.00,40.50,41.00,39.00,,-1.25%\r\n')
+    (tmp_path / "HB00001_203106.csv").write_text(text)
     lines = read_price_feeds(spark, str(tmp_path)).orderBy("line_no").collect()
     assert [(r.market, r.line_no, r.quote_date, r.vol) for r in lines] == [
-        ("HB00001", 1, "01/03/2023", "338.52K"), ("HB00001", 2, "01/02/2023", None)]
+        ("HB00001", 1, "06/18/2031", "12.50K"), ("HB00001", 2, "06/17/2031", None)]
     bars = price_bars.load_price_bars(read_price_feeds(spark, str(tmp_path)))
     got = {str(r.timestamp): (r.WTI_Close, r.WTI_Volume) for r in bars.collect()}
-    assert got == {"2023-01-03": (76.93, 338520.0), "2023-01-02": (80.47, None)}
+    assert got == {"2031-06-18": (41.5, 12500.0), "2031-06-17": (40.0, None)}
 
 
 def test_list_archive_lists_one_level_grib_files(spark, tmp_path):

@@ -88,7 +88,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     where both columns are present); a Spark aggregation adds the tasks'
     matrices cell by cell, so only k x k numbers per statistic reach the
     driver.  Columns are shifted by their minimum first, which keeps the sums
-    well conditioned and makes a constant column's variance exactly zero.
+    well conditioned.  A column is constant over a pair's rows when its least
+    and greatest value there are equal, which rounding can't blur.
     Each unordered pair is computed once and mirrored, so r(a, b) = r(b, a),
     and the diagonal is exactly 1 where defined.
     """
@@ -99,7 +100,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
     shift = np.array([mins[f"m{i}"] if mins[f"m{i}"] is not None else 0.0 for i in range(k)])
 
     def gram(batches):
-        n = np.zeros((k, k)); s = np.zeros((k, k)); q = np.zeros((k, k)); p = np.zeros((k, k))
+        n, s, q, p = np.zeros((4, k, k))
+        low, high = np.full((k, k), np.inf), np.full((k, k), -np.inf)
         for pdf in batches:
             x = pdf.to_numpy(dtype=float)
             present = ~np.isnan(x)
@@ -109,19 +111,23 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
             s += xc.T @ m
             q += (xc * xc).T @ m
             p += xc.T @ xc
-        cells = np.arange(k * k)
+            for b in range(k):
+                shared = x[present[:, b]]
+                low[:, b] = np.fmin(low[:, b], np.fmin.reduce(shared, axis=0, initial=np.inf))
+                high[:, b] = np.fmax(high[:, b], np.fmax.reduce(shared, axis=0, initial=-np.inf))
+        stats = [n, s, q, p, low, high]
         yield pd.DataFrame({
-            "stat": np.repeat(np.arange(4), k * k),
-            "cell": np.tile(cells, 4),
-            "v": np.concatenate([n.ravel(), s.ravel(), q.ravel(), p.ravel()])})
+            "stat": np.repeat(np.arange(len(stats)), k * k),
+            "cell": np.tile(np.arange(k * k), len(stats)),
+            "v": np.concatenate([m.ravel() for m in stats])})
 
     values = df.select(*[_q(c).cast("double").alias(f"c{i}") for i, c in enumerate(cols)])
     totals = (values.mapInPandas(gram, "stat int, cell int, v double")
-              .groupBy("stat", "cell").agg(F.sum("v").alias("v")).collect())
-    mats = np.zeros((4, k * k))
-    for r in totals:
-        mats[r.stat, r.cell] = r.v
-    n, s, q, p = (m.reshape(k, k) for m in mats)
+              .groupBy("stat", "cell").agg(F.sum("v"), F.min("v"), F.max("v")).collect())
+    mats = np.zeros((6, k * k))
+    for stat, cell, *found in totals:
+        mats[stat, cell] = found[max(stat - 3, 0)]
+    n, s, q, p, low, high = (m.reshape(k, k) for m in mats)
     rows = []
     for i in range(k):
         for j in range(k):
@@ -131,7 +137,8 @@ def correlation_matrix(df: DataFrame, cols: Sequence[str] | None = None) -> Data
             if cnt >= 2:
                 sxx = q[a, b] - s[a, b] ** 2 / cnt
                 syy = q[b, a] - s[b, a] ** 2 / cnt
-                if sxx > 0 and syy > 0:
+                varies = low[a, b] < high[a, b] and low[b, a] < high[b, a]
+                if varies and sxx > 0 and syy > 0:
                     r = 1.0 if a == b else float(
                         (p[a, b] - s[a, b] * s[b, a] / cnt) / np.sqrt(sxx * syy))
             rows.append((cols[i], cols[j], r))

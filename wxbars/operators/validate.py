@@ -45,12 +45,6 @@ def validate_shifts(df: DataFrame, keys=("market",), order_by=("timestamp", "sou
 def required_columns(spark: SparkSession, df: DataFrame,
                      required: Sequence[str] = REQUIRED_FEATURES) -> DataFrame:
     """Each required feature and whether the table has a column of exactly
-    that (case-sensitive) name, from a left join of the required names
-    against the table's profile."""
-    from wxbars.operators.profile import table_profile
-    wanted = spark.createDataFrame([(i, c) for i, c in enumerate(required)],
-                                   "_pos int, feature string")
-    have = table_profile(df).select(F.col("column_name").alias("feature"),
-                                    F.lit(True).alias("_hit"))
-    return (wanted.join(F.broadcast(have), "feature", "left").orderBy("_pos")
-            .select("feature", F.coalesce("_hit", F.lit(False)).alias("present")))
+    that (case-sensitive) name.  No row of the table is computed."""
+    return spark.createDataFrame([(c, c in df.columns) for c in required],
+                                 "feature string, present boolean")

@@ -95,16 +95,22 @@ def exploration_tables(features: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [_conform(d) for d in (trend, overlay, hist, corr)])
 
 
+# Text comes back as it was, with outer spaces, quotes and line breaks.  Only an
+# empty text can't be told from a missing one and comes back as NULL.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
+               "ignoreTrailingWhiteSpace": False}
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a table as CSV part files with one header line, overwriting."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read CSV written by write_csv with declared types; the header must name
     the schema's columns, and a missing folder fails instead of reading nothing."""
-    return (spark.read.schema(schema).option("header", True)
-            .option("enforceSchema", False).csv(path))
+    return (spark.read.schema(schema).options(**CSV_OPTIONS)
+            .options(enforceSchema=False, multiLine=True).csv(path))
 
 
 def csv_round_trip(spark: SparkSession, features: DataFrame, path: str) -> DataFrame:

@@ -1,17 +1,13 @@
-"""Stored tables that are kept current by merging new input: daily bars,
-message summaries with their per-file weather rows, and the feature table.
+"""Stored tables that are kept current by merging new input: daily bars with
+their quarantine, message summaries with their per-file weather rows, and the
+feature table.
 
-Every table is Parquet partitioned so that a merge only rewrites the
-partitions its input touches (dynamic partition overwrite): bars and features
-by market; message summaries and weather rows by a hash bucket of the file
-name, so all messages of a file share a partition and one busy market is
-spread over many small partitions.
+Each is a `StoredTable` in hash buckets: by market, feed file or weather file.  A
+merge reads and replaces only the buckets that its input falls into.
 
 Merges are idempotent: the winner of a key is decided by a total order on the
-delivery (bars) or by identity (messages are copies of each other), so
+delivery (bars) or by identity (lines and messages are copies of each other), so
 replaying a batch after a failure or restart leaves the tables unchanged.
-Each merge materialises its result with a reliable checkpoint before it
-overwrites the partitions it read from.
 """
 
 from __future__ import annotations
@@ -22,33 +18,40 @@ from pyspark.sql import types as T
 
 from wxbars.operators import grids, price_bars
 from wxbars.plans import features as feature_plan
+from wxbars.plans.versions import StoredTable
+from wxbars.session import materialize
 
-WEATHER_BUCKETS = 64
-BAR_STORE_COLUMNS = (["market", "timestamp"] + price_bars.BAR_COLUMNS
-                     + price_bars.VERSION_ORDER)
+BARS_SCHEMA = T.StructType(
+    [T.StructField("market", T.StringType()), T.StructField("timestamp", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in price_bars.BAR_COLUMNS])
+# What decides between two deliveries of a bar is stored with it.
+VERSIONED_BARS_SCHEMA = T.StructType([
+    *BARS_SCHEMA, T.StructField("loaded_at", T.TimestampNTZType()),
+    T.StructField("feed_file", T.StringType()), T.StructField("line_no", T.IntegerType())])
+REJECTS_SCHEMA = T.StructType([
+    T.StructField("market", T.StringType()), T.StructField("feed_file", T.StringType()),
+    T.StructField("line_no", T.IntegerType()), T.StructField("quote_date", T.StringType()),
+    T.StructField("reason", T.StringType())])
+WEATHER_SCHEMA = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("market", T.StringType()),
+     T.StructField("date", T.DateType())]
+    + [T.StructField(c, T.DoubleType()) for c in feature_plan.WEATHER_COLUMNS])
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+def _bars(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, VERSIONED_BARS_SCHEMA, "market")
 
 
-def _write_partitions(df: DataFrame, path: str, partition_cols) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_cols).parquet(path))
+def _rejects(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, REJECTS_SCHEMA, "feed_file")
 
 
-def _touched(spark: SparkSession, path: str, keys: DataFrame,
-             schema: T.StructType) -> DataFrame | None:
-    """Stored rows of the partitions named by `keys` (a semi join, which
-    dynamic partition pruning turns into a partition filter), read with the
-    table's declared schema so an empty table still reads."""
-    if not path_exists(spark, path):
-        return None
-    return (spark.read.schema(schema).parquet(path)
-            .join(F.broadcast(keys), keys.columns, "left_semi"))
+def _weather(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, WEATHER_SCHEMA, "source_file")
+
+
+def _features(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, path, feature_plan.FEATURE_SCHEMA, "market")
 
 
 # Daily bars ---------------------------------------------------------------
@@ -60,31 +63,32 @@ def merge_quotes(spark: SparkSession, quotes: DataFrame, bars_path: str,
     A new market and date is inserted; a stored bar is replaced only by a
     delivery that wins under the bar rule (later loaded_at, then greater
     feed_file, then greater line_no).  Rejected lines never touch the bars;
-    they are written to the quarantine, partitioned by feed file.
+    they join those that the quarantine holds already.
     """
-    incoming = price_bars.bars_with_versions(quotes)
-    markets = incoming.select("market").distinct()
-    stored = _touched(spark, bars_path, markets, incoming.schema)
-    candidates = incoming if stored is None else \
-        incoming.unionByName(stored.select(*BAR_STORE_COLUMNS))
-    key = F.struct(*[F.col(c) for c in price_bars.VERSION_ORDER])
+    incoming = materialize(price_bars.bars_with_versions(quotes))
+    table = _bars(spark, bars_path)
+    touched = table.touched_by(incoming)
+    names = VERSIONED_BARS_SCHEMA.fieldNames()
+    candidates = incoming.select(*names).unionByName(table.read(touched))
     winners = (candidates.groupBy("market", "timestamp")
-               .agg(F.max_by(F.struct(*[F.col(c) for c in BAR_STORE_COLUMNS[2:]]), key)
-                    .alias("w"))
+               .agg(F.max_by(F.struct(*names[2:]), F.struct(*price_bars.VERSION_ORDER)).alias("w"))
                .select("market", "timestamp", "w.*"))
-    _write_partitions(winners.checkpoint(eager=True), bars_path, ["market"])
+    table.replace(winners, touched)
     if quarantine_path:
-        rejects = price_bars.price_parse_rejects(quotes)
-        _write_partitions(rejects.checkpoint(eager=True), quarantine_path, ["feed_file"])
+        rejects = materialize(price_bars.price_parse_rejects(quotes))
+        table = _rejects(spark, quarantine_path)
+        touched = table.touched_by(rejects)
+        if touched:
+            table.replace(rejects.unionByName(table.read(touched))
+                          .dropDuplicates(["feed_file", "line_no"]), touched)
 
 
-BARS_SCHEMA = T.StructType(
-    [T.StructField("market", T.StringType()), T.StructField("timestamp", T.DateType())]
-    + [T.StructField(c, T.DoubleType()) for c in price_bars.BAR_COLUMNS])
+def read_bars(spark: SparkSession, bars_path: str) -> DataFrame:
+    return _bars(spark, bars_path).read().select(*BARS_SCHEMA.fieldNames())
 
 
-def read_bars(spark: SparkSession, bars_path: str) -> DataFrame:
-    return _read_or_empty(spark, bars_path, BARS_SCHEMA)
+def read_rejects(spark: SparkSession, quarantine_path: str) -> DataFrame:
+    return _rejects(spark, quarantine_path).read()
 
 
 def upsert_price_bars(spark: SparkSession, quotes: DataFrame, bars_path: str,
@@ -100,42 +104,28 @@ def upsert_price_bars(spark: SparkSession, quotes: DataFrame, bars_path: str,
 
 # Message summaries and weather rows ---------------------------------------
 
-def _bucket() -> F.Column:
-    return F.pmod(F.xxhash64("source_file"), F.lit(WEATHER_BUCKETS)).cast("int").alias("bucket")
-
-
 def merge_messages(spark: SparkSession, messages: DataFrame, catalog: DataFrame,
                    summaries_path: str, weather_path: str) -> DataFrame:
     """Add decoded messages to the stored message summaries and rewrite the
-    weather rows of every file they touch.  Returns the touched markets.
+    weather rows of every file they touch.  Returns the markets whose weather
+    may have changed.
 
     A late message can complete a file, change its date (when it has the
     lowest message number) or repeat a stored one (copies count once).
     """
     columns = grids.catalog_columns(catalog)
-    incoming = grids.message_summaries(messages).withColumn("bucket", _bucket())
-    parts = incoming.select("bucket").distinct()
-    stored = _touched(spark, summaries_path, parts, incoming.schema)
-    merged = incoming if stored is None else incoming.unionByName(
-        stored.select(*incoming.columns))
-    merged = merged.dropDuplicates(["source_file", "message_no"]).checkpoint(eager=True)
-    _write_partitions(merged, summaries_path, ["bucket"])
-    # Adding messages never makes a complete file incomplete, so every touched
-    # bucket that held weather rows still has rows and is fully rewritten.
-    weather = grids.weather_from_summaries(merged.drop("bucket"), columns) \
-        .withColumn("bucket", _bucket())
-    _write_partitions(weather.checkpoint(eager=True), weather_path, ["bucket"])
+    incoming = materialize(grids.message_summaries(messages))
+    table = StoredTable(spark, summaries_path, incoming.schema, "source_file")
+    touched = table.touched_by(incoming)
+    merged = materialize(incoming.unionByName(table.read(touched))
+                         .dropDuplicates(["source_file", "message_no"]))
+    table.replace(merged, touched)
+    _weather(spark, weather_path).replace(grids.weather_from_summaries(merged, columns), touched)
     return incoming.select("market").distinct()
 
 
-WEATHER_SCHEMA = T.StructType(
-    [T.StructField("source_file", T.StringType()), T.StructField("market", T.StringType()),
-     T.StructField("date", T.DateType())]
-    + [T.StructField(c, T.DoubleType()) for c in feature_plan.WEATHER_COLUMNS])
-
-
 def read_weather(spark: SparkSession, weather_path: str) -> DataFrame:
-    return _read_or_empty(spark, weather_path, WEATHER_SCHEMA)
+    return _weather(spark, weather_path).read()
 
 
 # Feature table ------------------------------------------------------------
@@ -143,33 +133,22 @@ def read_weather(spark: SparkSession, weather_path: str) -> DataFrame:
 def refresh_features(spark: SparkSession, markets: DataFrame, bars_path: str,
                      weather_path: str, features_path: str, start=feature_plan.DEFAULT_START,
                      end=feature_plan.DEFAULT_END) -> None:
-    """Recompute the feature rows of the given markets from the stored bars
-    and weather rows and replace those markets' partitions.
+    """Recompute the feature rows of the given markets, and of those that share
+    a bucket with them, from the stored bars and weather rows.
 
     Indicators, shifts and fills run per market over its whole history, so a
-    late or restated input anywhere in a market changes only that market.
+    late or restated input anywhere in a market changes only that market.  A
+    market that no longer has a priced weather file loses its rows.
     """
-    if not (path_exists(spark, bars_path) and path_exists(spark, weather_path)):
-        return
-    keys = F.broadcast(markets.select("market").distinct())
-    bars = read_bars(spark, bars_path).join(keys, "market", "left_semi")
-    weather = read_weather(spark, weather_path).join(keys, "market", "left_semi")
-    prices = feature_plan.price_rows_from_bars(bars)
-    joined = feature_plan.join_prices_weather(prices, weather)
+    table = _features(spark, features_path)
+    touched = table.touched_by(markets)
+    ours = table.bucket().isin(touched)
+    prices = feature_plan.price_rows_from_bars(read_bars(spark, bars_path).where(ours))
+    joined = feature_plan.join_prices_weather(prices, read_weather(spark, weather_path).where(ours))
     rows = feature_plan.shift_and_fill(
         joined.where(F.col("timestamp").between(F.lit(start), F.lit(end))))
-    # Bars and weather rows are never removed, so a market never loses all
-    # its feature rows and every refreshed market's partition is rewritten.
-    _write_partitions(rows.checkpoint(eager=True), features_path, ["market"])
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A stored table with its declared schema; empty before its first write."""
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    table.replace(rows, touched)
 
 
 def read_features(spark: SparkSession, features_path: str) -> DataFrame:
-    return _read_or_empty(spark, features_path, feature_plan.FEATURE_SCHEMA)
-
+    return _features(spark, features_path).read()
