@@ -235,3 +235,16 @@ def distinct_times_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     return (messages.groupBy("market")
             .agg(F.greatest(F.approx_count_distinct("valid_time", rsd), F.lit(1))
                  .cast("bigint").alias("distinct_times")))
+
+
+def archive_reconciliation(listed: DataFrame, messages: DataFrame) -> DataFrame:
+    """Files on one side only of the archive listing and the decoded messages:
+    `not_decoded` to run again, `not_listed` to restore."""
+    decoded = file_dates(messages).select(F.col("source_file").alias("path"),
+                                          F.col("market").alias("_market"), F.lit(1).alias("_found"))
+    both = listed.select("path", "market", "length", F.lit(1).alias("_listed")) \
+        .join(decoded, "path", "full_outer")
+    return (both.where("_listed is null or _found is null")
+            .select("path", F.coalesce("market", "_market").alias("market"),
+                    F.when(F.col("_found").isNull(), "not_decoded").otherwise("not_listed")
+                    .alias("problem"), "length"))

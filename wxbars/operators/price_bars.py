@@ -153,3 +153,28 @@ def preview_rows(bars: DataFrame, n: int = 5, keys=("market",),
     w = Window.partitionBy(*keys).orderBy(*order_by)
     return (bars.withColumn("_rn", F.row_number().over(w))
             .where(F.col("_rn") <= n).drop("_rn"))
+
+
+# Stated changes are rounded to a hundredth of a percent.
+CHANGE_TOLERANCE = 0.0001
+
+
+def price_bar_checks(bars: DataFrame) -> DataFrame:
+    """One row per bar and check that it fails, with by how much: prices outside
+    the day's range, or a stated change that does not fit the bar before.  A
+    check that lacks a value does not fail."""
+    before = F.lag("WTI_Close").over(Window.partitionBy("market").orderBy("timestamp"))
+    change = F.col("WTI_Close") / F.when(before != 0, before) - 1
+    excess = {
+        "open_above_high": F.col("WTI_Open") - F.col("WTI_High"),
+        "close_above_high": F.col("WTI_Close") - F.col("WTI_High"),
+        "open_below_low": F.col("WTI_Low") - F.col("WTI_Open"),
+        "close_below_low": F.col("WTI_Low") - F.col("WTI_Close"),
+        "low_above_high": F.col("WTI_Low") - F.col("WTI_High"),
+        "change_percent": F.abs(F.col("WTI_Change_Percent") - change),
+    }
+    checks = F.array(*[F.struct(F.lit(name).alias("check"), value.alias("excess"))
+                       for name, value in excess.items()])
+    limit = F.when(F.col("check") == "change_percent", CHANGE_TOLERANCE).otherwise(0.0)
+    return (bars.select("market", "timestamp", checks.alias("c"))
+            .select("market", "timestamp", F.inline("c")).where(F.col("excess") > limit))

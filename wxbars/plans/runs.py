@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxbars.operators import grids, price_bars, profile, splits, timeseries, validate
-from wxbars.plans import boosting_jobs, features, linear_jobs, reports, stores
+from wxbars.plans import boosting_jobs, features, jobs, linear_jobs, reports, stores
 from wxbars.session import materialize, work_path
-from wxbars.sources import grid_files, tables
+from wxbars.sources import grib, grid_files, tables
 
 
 def _quotes(spark, folder):
@@ -47,7 +47,14 @@ def feature_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Price quotes -------------------------------------------------------------
 
 def load_price_bars(spark: SparkSession, folder: str) -> DataFrame:
-    return _bars(spark, folder)
+    """Write the typed bars and the quarantine of rejected lines; returns the bars."""
+    root = work_path(spark, "price-bars")
+    jobs.store(price_bars.price_parse_rejects(_quotes(spark, folder)), f"{root}/quarantine")
+    return jobs.store(_bars(spark, folder), f"{root}/bars")
+
+
+def price_bar_checks(spark: SparkSession, folder: str) -> DataFrame:
+    return price_bars.price_bar_checks(_bars(spark, folder))
 
 
 def price_parse_rejects(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,7 +80,8 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
 # Price windows ------------------------------------------------------------
 
 def price_indicators(spark: SparkSession, folder: str) -> DataFrame:
-    return timeseries.price_indicators(_bars(spark, folder))
+    return jobs.store(timeseries.price_indicators(_bars(spark, folder)),
+                      work_path(spark, "price-indicators"))
 
 
 def moving_averages(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,6 +126,17 @@ def scan_grid_files(spark: SparkSession, folder: str) -> DataFrame:
     return grid_files.scan_grid_listing(tables.grid_files(spark, folder))
 
 
+def decode_grid_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages of the backlog of raw grid files, less those of unreadable ones."""
+    decoded = grib.decode_backlog(tables.read_table(spark, folder, "raw_grid_files"),
+                                  tables.read_table(spark, folder, "grid_parameters"))
+    return decoded.where("error is null").drop("error")
+
+
+def archive_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    return grids.archive_reconciliation(scan_grid_files(spark, folder), _messages(spark, folder))
+
+
 def select_variables(spark: SparkSession, folder: str) -> DataFrame:
     return grids.select_variables(_messages(spark, folder), _catalog(spark, folder))
 
@@ -135,7 +154,7 @@ def weather_wide_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reduce_weather_archive(spark: SparkSession, folder: str) -> DataFrame:
-    return _weather(spark, folder)
+    return jobs.store(_weather(spark, folder), work_path(spark, "weather"))
 
 
 def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -169,7 +188,13 @@ def weather_forecast_lead(spark: SparkSession, folder: str) -> DataFrame:
 # Feature table ------------------------------------------------------------
 
 def build_feature_table(spark: SparkSession, folder: str) -> DataFrame:
-    return feature_rows(spark, folder)
+    """Write the feature table, the quarantine and the null counts; returns the table."""
+    return jobs.run_feature_build(spark, folder, work_path(spark, "features"))
+
+
+def backfill_features(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table over the decoded backlog and the archive."""
+    return jobs.run_backfill(spark, folder, work_path(spark, "backfill"))
 
 
 def join_prices_weather(spark: SparkSession, folder: str) -> DataFrame:
@@ -221,7 +246,8 @@ def required_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    return reports.quality_report(spark, materialize(feature_rows(spark, folder)))
+    return jobs.store(reports.quality_report(spark, materialize(feature_rows(spark, folder))),
+                      work_path(spark, "quality-report"))
 
 
 def exploration_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -263,7 +289,8 @@ def fit_ridge_per_market(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ridge_forecast_job(spark: SparkSession, folder: str) -> DataFrame:
-    return linear_jobs.ridge_forecast(feature_rows(spark, folder))
+    """Write the held-out predictions and their errors; returns the predictions."""
+    return jobs.run_ridge_job(spark, feature_rows(spark, folder), work_path(spark, "ridge"))
 
 
 def ridge_holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
@@ -329,7 +356,8 @@ def score_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
     rows = materialize(feature_rows(spark, folder))
     out_dir = work_path(spark, "preset-boosting")
     boosting_jobs.preset_boosting_job(spark, rows, out_dir)
-    return boosting_jobs.score_rows(spark, rows, f"{out_dir}/model")
+    return jobs.store(boosting_jobs.score_rows(spark, rows, f"{out_dir}/model"),
+                      f"{out_dir}/scored")
 
 
 # Stored bars --------------------------------------------------------------

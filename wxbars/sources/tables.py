@@ -48,7 +48,20 @@ VARIABLE_CATALOG_SCHEMA = T.StructType([
     T.StructField("position", T.IntegerType()),
 ])
 
+RAW_GRID_FILES_SCHEMA = T.StructType([
+    *GRID_FILES_SCHEMA,
+    T.StructField("content", T.BinaryType()),
+])
+
+GRID_PARAMETERS_SCHEMA = T.StructType([
+    T.StructField("param", T.StringType()),
+    T.StructField("variable", T.StringType()),
+    T.StructField("unit", T.StringType()),
+])
+
 SCHEMAS = {
+    "raw_grid_files": RAW_GRID_FILES_SCHEMA,
+    "grid_parameters": GRID_PARAMETERS_SCHEMA,
     "grid_messages": GRID_MESSAGES_SCHEMA,
     "grid_files": GRID_FILES_SCHEMA,
     "price_quotes": PRICE_QUOTES_SCHEMA,
