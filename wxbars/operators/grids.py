@@ -3,9 +3,9 @@
 Every message's cell array is reduced in place (sum and count of valid cells,
 array length) during the scan, so the arrays never enter a shuffle.  The small
 per-message rows are then de-duplicated on (source_file, message_no), which
-promises identical copies, and aggregated per file.  Both aggregations are
-hash aggregations with map-side partial aggregation, so a file or a group of
-copies holding a large share of all rows is reduced before it moves.
+promises identical copies, and aggregated per file.  Both aggregations have a
+map-side part, so a file or a group of copies holding a large share of all rows
+is reduced before it moves.
 
 A file is dated by its lowest-numbered message, whatever its variable.
 """

@@ -4,8 +4,8 @@ Order of steps matters and is kept:
   1. indicators (moving average, RSI) see each market's whole price history;
   2. the inner join on (market, date) keeps priced days that have a complete
      weather file, one row per file;
-  3. the date window is applied after the join (the filter reaches the
-     weather scan side but stays above the price windows);
+  3. the date window is applied after the join, since indicators and file
+     dates need all rows;
   4. lags and the forecast lead see only rows left after the filter;
   5. only then is every column forward- and backward-filled per market.
 
