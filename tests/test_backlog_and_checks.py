@@ -3,8 +3,10 @@
 import datetime as dt
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from wxbars.operators.drift import feature_drift
 from wxbars.operators.grids import archive_reconciliation
 from wxbars.operators.price_bars import price_bar_checks
 from wxbars.sources.grib import UnreadableFile, decode_backlog, read_messages
@@ -86,3 +88,22 @@ def test_bars_that_contradict_themselves(spark):
     found = {(r.market, r.timestamp.day, r.check): round(r.excess, 9) for r in price_bar_checks(bars).collect()}
     assert found == {("M", 2, "close_above_high"): 1.0, ("M", 2, "open_below_low"): 1.0,
                      ("M", 3, "change_percent"): 0.01}
+
+
+def test_drift_compares_months_with_the_year_before(spark):
+    rng = np.random.default_rng(2)
+    dates = pd.date_range("2023-01-15", periods=40, freq="23D").append(pd.date_range("2027-01-01", periods=2))
+    frame = pd.DataFrame({"market": "M", "date": dates.date, "a": rng.normal(1e5, 5, len(dates)), "b": 0.1})
+    found = feature_drift(spark.createDataFrame(frame), ["a", "b"]).collect()
+    months = frame.assign(month=dates.to_period("M"))
+    assert len(found) == 2 * months["month"].nunique()
+    for r in found:
+        month = pd.Period(r.month, "M")
+        own = months[months["month"] == month][r.feature]
+        base = months[(months["month"] < month) & (months["month"] >= month - 12)][r.feature]
+        assert (r.files, r.base_files) == (len(own), len(base))
+        for value, expected in ((r["mean"], own.mean()), (r.spread, own.std()),
+                                (r.base_mean, base.mean()), (r.base_spread, base.std())):
+            assert value is None if np.isnan(expected) else value == pytest.approx(expected, rel=1e-9, abs=1e-12)
+        if r.feature == "b":
+            assert r.spread in (0.0, None) and r.shift is None and r.drifted is False

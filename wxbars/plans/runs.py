@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from wxbars.operators import grids, price_bars, profile, splits, timeseries, validate
+from wxbars.operators import drift, grids, price_bars, profile, splits, timeseries, validate
 from wxbars.plans import boosting_jobs, features, jobs, linear_jobs, reports, stores
 from wxbars.session import materialize, work_path
 from wxbars.sources import grib, grid_files, tables
@@ -157,6 +157,10 @@ def reduce_weather_archive(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.store(_weather(spark, folder), work_path(spark, "weather"))
 
 
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    return drift.feature_drift(_weather(spark, folder), features.WEATHER_COLUMNS)
+
+
 def weather_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return grids.weather_gaps(_messages(spark, folder), _catalog(spark, folder))
 
