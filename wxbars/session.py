@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -37,13 +39,17 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names for this session.
 
     Lineage of iterative jobs is cut with reliable checkpoints and scratch
-    tables go below this folder, so it must be visible to every executor.
+    tables go below this folder, so it must be visible to every executor.  Only
+    a session that runs in one process gets a temporary folder where none is set.
     """
     found = spark.sparkContext.getCheckpointDir()
     if not found:
         found = spark.conf.get("spark.checkpoint.dir", None)
         if found:
             spark.sparkContext.setCheckpointDir(found)
+    if not found and re.fullmatch(r"local(\[[^\[\]]*\])?", spark.sparkContext.master):
+        found = tempfile.mkdtemp(prefix="wxbars-")
+        spark.sparkContext.setCheckpointDir(found)
     if not found:
         raise RuntimeError(
             "no checkpoint folder: set spark.checkpoint.dir to a shared folder")
