@@ -33,7 +33,7 @@ from pyspark.sql import types as T
 LENGTH = 50
 SEED_BYTES = 16              # bytes that are hashed to choose an anchor
 LEAD_BYTES = 7               # leading bytes that decide an anchor's range
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 HOT_DOCUMENTS = 10_000       # anchors in more documents are spread run by run
 BLOCK = 1 << 20
 KEY_BITS = 40
