@@ -57,18 +57,23 @@ class WordVectors:
     """Context vectors of the words and shapes of a sample of texts."""
 
     def __init__(self, texts: list[str]):
-        split = [t.split() for t in texts]
-        counts = Counter(w for words in split for w in words)
+        counts: Counter[str] = Counter()
+        for t in texts:
+            counts.update(t.split())
         self.words = [w for w, _ in counts.most_common(VOCABULARY)]
         names = self.words + sorted({f"<{shape(w)}>" for w in counts})
         self.number = {name: i for i, name in enumerate(names)}
         spikes = random_vectors(names)
         places = np.argsort(-np.abs(spikes), axis=1, kind="stable")[:, :SPIKES]
         signs = np.take_along_axis(spikes, places, 1)
-        known = {w: (self.number.get(w, -1), self.number[f"<{shape(w)}>"]) for w in counts}
+        # Number of each distinct word, or -1, and of its shape.
+        known = np.array([(self.number.get(w, -1), self.number[f"<{shape(w)}>"]) for w in counts],
+                         np.int64).reshape(-1, 2)
+        place = {w: i for i, w in enumerate(counts)}
+        read = [np.fromiter(map(place.__getitem__, t.split()), np.int64) for t in texts]
         total = np.zeros(len(names) * DIMENSIONS)
-        codes = np.array([known[w] for words in split for w in words] or np.zeros((0, 2)), np.int64)
-        text = np.repeat(np.arange(len(split)), [len(words) for words in split])
+        codes = known[np.concatenate(read)] if read else known
+        text = np.repeat(np.arange(len(read)), [len(r) for r in read])
         for step in range(1, NEIGHBOURS + 1):
             near = text[step:] == text[:-step]
             left, right = codes[:-step][near], codes[step:][near]
@@ -77,8 +82,8 @@ class WordVectors:
                 seen = np.where(other[:, 0] >= 0, other[:, 0], other[:, 1])
                 for column in own.T:
                     used = column >= 0
-                    for place, sign in zip(places[seen[used]].T, signs[seen[used]].T):
-                        total += np.bincount(column[used] * DIMENSIONS + place, sign, len(total))
+                    for at, sign in zip(places[seen[used]].T, signs[seen[used]].T):
+                        total += np.bincount(column[used] * DIMENSIONS + at, sign, len(total))
         self.context = _unit(total.reshape(-1, DIMENSIONS)).astype(np.float32)
         self.spikes = spikes
         self.again = random_vectors(["<again>"])[0]
