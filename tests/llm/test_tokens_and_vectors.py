@@ -50,10 +50,10 @@ def test_packed_pieces_hold_every_token_once(spark):
 
 def test_pieces_equal_the_library_and_decode_to_the_text(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
-    encoded = encode_pieces(documents(spark), PIECES)
+    encoded = encode_pieces(documents(spark), PIECES, decoded_col="at_once")
     for r in decode_pieces(encoded, PIECES).collect():
         text = TEXTS[r.doc_id]
-        assert r.decoded == text
+        assert r.decoded == r.at_once == text
         assert r.pieces == (None if text is None else library.encode(text))
 
 

@@ -29,7 +29,8 @@ ROWS_AT_ONCE = 256
 class PieceModel(WordCache):
     """A byte-pair model with byte fallback, read from its file."""
 
-    words_at_once = 50_000
+    words_at_once = 10_000
+    cached_words = 300_000
 
     def __init__(self, path: str):
         super().__init__()
@@ -175,10 +176,12 @@ def piece_model(path: str) -> PieceModel:
 
 
 def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id",
-                  text_col: str = "text") -> DataFrame:
+                  text_col: str = "text", decoded_col: str | None = None) -> DataFrame:
     """(id, pieces): the piece ids of every text, one row per input row.
 
     Null texts have null pieces, empty ones none.  Other columns are ignored.
+    `decoded_col` adds the text that the pieces stand for, as a check of what the
+    coding keeps.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
 
@@ -190,12 +193,16 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id",
                 texts = part.column("text").to_pylist()
                 found = [None if t is None else ids.astype(np.int32) for t, ids in
                          zip(texts, model.encode_all([t or b"" for t in texts]))]
+                back = [None if ids is None or not decoded_col else model.decode(ids)
+                        for ids in found]
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(found, pa.list_(pa.int32()))],
-                    names=["id", "pieces"])
+                    [part.column("id"), pa.array(found, pa.list_(pa.int32())),
+                     pa.array(back, pa.string())], names=["id", "pieces", "decoded"])
 
     kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(run, f"id {kind}, pieces array<int>").withColumnRenamed("id", id_col)
+    coded = rows.mapInArrow(run, f"id {kind}, pieces array<int>, decoded string")
+    return coded.select(F.col("id").alias(id_col), "pieces",
+                        *([F.col("decoded").alias(decoded_col)] if decoded_col else []))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str, pieces_col: str = "pieces",

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxbars.llm.main_text import extract_main_text
 from wxbars.llm.packing import pack_documents
-from wxbars.llm.piece_coding import decode_pieces, encode_pieces
+from wxbars.llm.piece_coding import encode_pieces
 from wxbars.llm.pseudonyms import pseudonymise
 from wxbars.llm.quality_model import fit_quality, score_quality
 from wxbars.llm.quality_rules import judge_quality
@@ -78,8 +78,7 @@ def private_data_replaced(spark: SparkSession, folder: str) -> DataFrame:
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Piece ids of every document and the text that they decode to."""
     model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    encoded = encode_pieces(read(spark, folder, "documents"), model)
-    return decode_pieces(encoded, model)
+    return encode_pieces(read(spark, folder, "documents"), model, decoded_col="decoded")
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

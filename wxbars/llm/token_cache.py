@@ -6,9 +6,6 @@ from collections.abc import Iterator
 
 import numpy as np
 
-CACHED_WORDS = 1_000_000
-WORDS_AT_ONCE = 2_000
-
 
 class WordCache:
     """Encodes texts for a tokenizer that never joins two words.
@@ -16,7 +13,8 @@ class WordCache:
     Subclasses say how a text splits into words and encode a list of them.
     """
 
-    words_at_once = WORDS_AT_ONCE
+    words_at_once = 2_000
+    cached_words = 1_000_000
 
     def __init__(self) -> None:
         self.clear()
@@ -45,7 +43,7 @@ class WordCache:
 
     def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of each text in turn."""
-        if len(self.codes) > CACHED_WORDS:
+        if len(self.codes) > self.cached_words:
             self.clear()
         split = [self.split(t) for t in texts]
         self.learn(set().union(*split))
