@@ -29,8 +29,8 @@ ROWS_AT_ONCE = 256
 class PieceModel(WordCache):
     """A byte-pair model with byte fallback, read from its file."""
 
-    words_at_once = 10_000
-    cached_words = 300_000
+    words_at_once = 25_000
+    cached_words = 1_000_000
 
     def __init__(self, path: str):
         super().__init__()
