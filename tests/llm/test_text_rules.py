@@ -110,6 +110,19 @@ def test_pseudonyms_keep_format_and_can_be_undone():
         assert names.replace(value) == (value, 0)
 
 
+# Made-up values next to text that looks like a part of them.
+@pytest.mark.parametrize("before, value, after", [
+    ("", "AT61 1904 3002 3457 3201", " BIC"), ("", "AT611904300234573201", "BIC"),
+    ("XX12 ", "AT61 1904 3002 3457 3201", ""), ("", "+44 20 7946 0958", " 2023"),
+    ("1234 ", "4111 1111 1111 1111", ""), ("", "25/12/1980", ""), ("", "12/25/1980", "")])
+def test_values_are_found_next_to_other_text(before, value, after):
+    text, count = Pseudonyms(b"key").replace(before + value + after)
+    assert count == 1 and value not in text
+    assert text.startswith(before) and text.endswith(after)
+    if not before:
+        assert Pseudonyms(b"key", undo=True).replace(text) == (value + after, 1)
+
+
 def test_pseudonyms_are_a_permutation():
     network = Pseudonyms(b"k").network
     for size in (1, 2, 7, 100):

@@ -9,6 +9,7 @@ stay different, and whoever holds the key can undo it.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from datetime import date, timedelta
 from hashlib import shake_128
@@ -37,6 +38,19 @@ KINDS = {
              r"|(?<!\d)(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{text})" for kind, text in KINDS.items()))
+ALONE = {kind: re.compile(text) for kind, text in KINDS.items()}
+
+# Characters of an IBAN by country.
+IBAN_LENGTHS = {country: int(length) for length, countries in (item.split(":") for item in (
+    "15:NO 16:BE 18:DK,FI,FK,FO,GL,NL,SD 19:MK,SI 20:AT,BA,EE,KZ,LT,LU,MN,XK 21:CH,HR,LI,LV "
+    "22:BG,BH,CR,DE,GB,GE,IE,ME,RS,VA 23:AE,GI,IL,IQ,OM,SO,TL 24:AD,CZ,ES,MD,PK,RO,SA,SE,SK,TN,VG "
+    "25:LY,PT,ST 26:IS,TR 27:BI,DJ,FR,GR,IT,MC,MR,SM 28:AL,AZ,BY,CY,DO,GT,HN,HU,LB,NI,PL,SV "
+    "29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
+    for country in countries.split(",")}
+
+# Days after the first whose number can't be a month, so that 25/12 is read one way only.
+LATE_DAYS = [n for n in range((LAST_DAY - FIRST_DAY).days + 1)
+             if (FIRST_DAY + timedelta(n)).day > 12]
 
 
 class Feistel:
@@ -148,13 +162,20 @@ class Pseudonyms:
 
     def date(self, text: str) -> str | None:
         numbers = [int(n) for n in re.findall(r"\d+", text)]
-        order = (0, 1, 2) if "-" in text else (2, 1, 0) if "." in text else (2, 0, 1)
+        # With slashes the month comes first, unless only the second number can be one.
+        day_first = "/" in text and numbers[0] > 12
+        order = (0, 1, 2) if "-" in text else (2, 1, 0) if "." in text or day_first else (2, 0, 1)
         try:
             day = date(*(numbers[i] for i in order))
         except ValueError:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
+        if day_first:
+            # The pseudonym must be read day first again.
+            place = bisect_left(LATE_DAYS, (day - FIRST_DAY).days)
+            day = FIRST_DAY + timedelta(LATE_DAYS[self._swap(place, len(LATE_DAYS), "late date")])
+            return day.strftime("%d/%m/%Y")
         days = (LAST_DAY - FIRST_DAY).days + 1
         day = FIRST_DAY + timedelta(self._swap((day - FIRST_DAY).days, days, "date"))
         return day.strftime("%Y-%m-%d" if "-" in text else "%d.%m.%Y" if "." in text else "%m/%d/%Y")
@@ -183,17 +204,36 @@ class Pseudonyms:
         code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d\d|", text)[0]
         return code + self._digits(text[len(code):], lambda d: self._number(d, "phone"))
 
+    def _readings(self, kind: str, text: str) -> Iterator[str]:
+        """What a match may hold from its start on: an IBAN of its country's
+        length, all of it, or less by one group after the other."""
+        if kind == "iban":
+            ends = [m.end() for m in re.finditer(r"\S", text)]
+            length = IBAN_LENGTHS.get(text[:2], len(ends))
+            if length < len(ends):
+                yield text[:ends[length - 1]]
+        yield text
+        for gap in reversed(list(re.finditer(r"[ .-]", text))):
+            if ALONE[kind].fullmatch(text[:gap.start()]):
+                yield text[:gap.start()]
+
     def replace(self, text: str) -> tuple[str, int]:
         """The text with its values replaced, and how many were."""
-        count = 0
-
-        def swap(match: re.Match[str]) -> str:
-            nonlocal count
+        if not re.search(r"[\d@]", text):
+            return text, 0
+        pieces, count, done, at = [], 0, 0, 0
+        while match := PATTERN.search(text, at):
             kind = next(k for k in KINDS if match[k] is not None)
-            new = getattr(self, kind)(match[0])
-            count += new is not None
-            return match[0] if new is None else new
-        return (PATTERN.sub(swap, text), count) if re.search(r"[\d@]", text) else (text, 0)
+            # Where nothing passes, a value may still begin inside the match.
+            at = match.start() + 1
+            for part in self._readings(kind, match[0]):
+                new = getattr(self, kind)(part)
+                if new is not None:
+                    pieces += text[done:match.start()], new
+                    done = at = match.start() + len(part)
+                    count += 1
+                    break
+        return "".join(pieces) + text[done:], count
 
 
 def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text",
@@ -203,7 +243,9 @@ def pseudonymise(docs: DataFrame, key: bytes, text_col: str = "text",
 
     A null text stays null and an empty one empty.  Numbers that fail the check
     of their format, such as a card number's check digit, are left alone.
-    `undo` restores the text that the same key has changed.
+    `undo` restores the text that the same key has changed.  Only a value that
+    follows other groups of its kind's characters, such as a card number after
+    four more digits, may be read from an earlier start then and not come back.
     """
     rows = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
     layout = T.StructType([rows.schema["row"], T.StructField("text", T.StringType()),
