@@ -81,6 +81,16 @@ def test_main_text_of_pages_without_marks():
     assert "Link" not in main_text(menu + prose * 3 + menu)
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="content has-sidebar">', '<div class="elementor-widget"><div class="widget-box">'])
+@pytest.mark.parametrize("inner", ["<article>", "<main class='no-sidebar'>", "<div>"])
+def test_a_name_on_a_wrapper_does_not_cost_the_article(wrapper, inner):
+    prose = "<p>This is a long paragraph of plain prose, " + "which goes on " * 6 + "to its end.</p>"
+    notice = '<div class="cookie-notice">We use small files to make this site better.</div>'
+    text = main_text(f"<body>{notice}{wrapper}{inner}{prose * 4}{notice}")
+    assert text.count("paragraph") == 4 and "small files" not in text
+
+
 def test_main_text_rows(spark):
     frame = spark.createDataFrame([(1, "u", PAGE, 1), (2, None, None, 1)],
                                   "page_id int, url string, html string, text int")

@@ -4,7 +4,9 @@ A page is cut into text blocks.  What surrounds a block and how it reads says
 what it would cost to call it content or boilerplate; these costs tie it to the
 two ends of a flow network.  Neighbouring blocks, and more so siblings in the
 document tree, are tied to each other, since labels seldom change between them.
-The minimum cut of the network is the cheapest labelling of the whole page.
+An element whose class, id or role names page furniture costs a fixed sum if any
+of its text is content, so a short notice stays out and a long article comes
+through.  The minimum cut of the network is the cheapest labelling of the page.
 """
 
 from __future__ import annotations
@@ -46,42 +48,66 @@ BOILERPLATE_NAMES = frozenset(
 # These name the head of a page, but inside an article that of the article.
 HEAD_NAMES = frozenset(("header", "masthead"))
 
-# A form may be wrapped around a whole page, so an article in it still counts.
-NEUTRAL, CONTENT, BOILERPLATE, FORM = range(4)
-SURROUNDING_COST = {NEUTRAL: 0, CONTENT: 60, BOILERPLATE: -400, FORM: -400}
+# A form or an element with such a name may be wrapped around a whole page, so an
+# article in it still counts.  One in a named part of an article (REMARK) does not.
+NEUTRAL, CONTENT, BOILERPLATE, FORM, NAMED, REMARK = range(6)
+SURROUNDING_COST = {NEUTRAL: 0, CONTENT: 60, BOILERPLATE: -400, FORM: -400, NAMED: 0, REMARK: 0}
 NEIGHBOUR_COST, SIBLING_COST = 8, 12
+NAME_COST = 60
+MAX_NAMED = 8          # named elements around a block that count, from the inside
 
 
 class Block(NamedTuple):
     text: str
-    place: int         # one of the four above, by what surrounds it
+    place: int         # one of the six above, by what surrounds it
     parent: int        # number of the enclosing element
     linked: int        # characters inside links
+    named: tuple[int, ...] = ()    # numbers of the enclosing elements with a furniture name
 
 
-def _place(tag: str, attributes: str, outer: int) -> int:
-    """What an element says about its text, given what surrounds it."""
+class Element(NamedTuple):
+    """An open element; what it says about its text depends on what surrounds it."""
+    tag: str
+    place: int
+    number: int
+    named: tuple[int, ...]
+
+    def same_place(self, other: Element) -> bool:
+        return (self.place, self.named) == (other.place, other.named)
+
+
+def _place(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
+    """The place of an element inside `outer`, and whether its name counts."""
     names = {word for m in ATTRIBUTE.finditer(attributes)
              for word in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())}
     if HIDDEN.search(attributes):
-        return BOILERPLATE
+        return BOILERPLATE, False
     if tag in ("html", "body"):
-        return outer
-    if tag in BOILERPLATE_TAGS or names & BOILERPLATE_NAMES:
-        return BOILERPLATE
-    if outer == NEUTRAL and (tag == "header" or names & HEAD_NAMES):
-        return BOILERPLATE
-    if tag in CONTENT_TAGS and outer in (NEUTRAL, FORM):
-        return CONTENT
+        return outer, False
+    if tag in BOILERPLATE_TAGS or (tag == "header" and outer in (NEUTRAL, NAMED)):
+        return BOILERPLATE, False
+    if tag == "main" and outer in (NEUTRAL, FORM, NAMED):
+        return CONTENT, False
+    if names & BOILERPLATE_NAMES or (outer in (NEUTRAL, NAMED) and names & HEAD_NAMES):
+        place = {NEUTRAL: NAMED, CONTENT: REMARK}.get(outer, outer)
+        return place, place in (NAMED, REMARK)
+    if tag in CONTENT_TAGS and outer in (NEUTRAL, FORM, NAMED):
+        return CONTENT, False
     if tag == "form":
-        return FORM if outer == NEUTRAL else BOILERPLATE
-    return outer
+        return FORM if outer in (NEUTRAL, NAMED) else BOILERPLATE, False
+    return outer, False
+
+
+def _open(tag: str, attributes: str, outer: Element, number: int) -> Element:
+    place, is_named = _place(tag, attributes, outer.place)
+    named = outer.named if place in (NAMED, REMARK) else ()
+    return Element(tag, place, number, (*named, number)[-MAX_NAMED:] if is_named else named)
 
 
 def page_blocks(html: str) -> list[Block]:
     """Text blocks in page order, references decoded and white space joined."""
     blocks: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", NEUTRAL, 0)]     # tag, place, number
+    stack = [Element("", NEUTRAL, 0, ())]
     pieces: list[str] = []
     linked = numbered = at = 0
     in_link = False
@@ -90,7 +116,9 @@ def page_blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join(unescape("".join(pieces)).split())
         if text:
-            blocks.append(Block(text, stack[-1][1], stack[-1][2], min(linked, len(text))))
+            inside = stack[-1]
+            blocks.append(Block(text, inside.place, inside.number, min(linked, len(text)),
+                                inside.named))
         pieces.clear()
         linked = 0
 
@@ -113,24 +141,24 @@ def page_blocks(html: str) -> list[Block]:
                 in_link = False
                 close_block()
             for i in range(len(stack) - 1, 0, -1):
-                if stack[i][0] == tag:
-                    if plain and stack[i][1] != stack[i - 1][1]:
+                if stack[i].tag == tag:
+                    if plain and not stack[i].same_place(stack[i - 1]):
                         close_block()
                     del stack[i:]
                     break
-                if plain and stack[i][0] not in INLINE:
+                if plain and stack[i].tag not in INLINE:
                     break       # an inline end tag does not close a block
             continue
-        place = _place(tag, attributes, stack[-1][1])
-        if not plain or place != stack[-1][1]:
+        element = _open(tag, attributes, stack[-1], numbered + 1)
+        if not plain or not element.same_place(stack[-1]):
             close_block()
-        if tag == "p" and stack[-1][0] == "p":
+        if tag == "p" and stack[-1].tag == "p":
             stack.pop()
-            place = _place(tag, attributes, stack[-1][1])
+            element = _open(tag, attributes, stack[-1], numbered + 1)
         # Plain paragraphs and inline marks are often left open, and say nothing.
         if tag not in VOID and (attributes.strip() or not (plain or tag == "p")):
             numbered += 1
-            stack.append((tag, place, numbered))
+            stack.append(element)
     pieces.append(html[at:])
     close_block()
     return blocks
@@ -183,9 +211,20 @@ class Network:
 def content_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks that the minimum cut leaves on the side of content."""
     costs = [block_cost(b) for b in blocks]
-    if all(c > 0 for c in costs) or all(c <= 0 for c in costs):
+    inside: dict[int, list[int]] = {}
+    for i, block in enumerate(blocks, start=2):
+        for number in block.named:
+            inside.setdefault(number, []).append(i)
+    # Elements around the same blocks are one wrapper and cost once.
+    wrappers = set(map(tuple, inside.values()))
+    if all(c <= 0 for c in costs) or (all(c > 0 for c in costs) and not wrappers):
         return blocks if costs and costs[0] > 0 else []
-    network = Network(len(blocks))
+    network = Network(len(blocks) + len(wrappers))
+    for wrapper, members in enumerate(sorted(wrappers), start=len(blocks) + 2):
+        network.connect(wrapper, 1, NAME_COST)
+        for i in members:
+            # More than a name costs, so no cut goes through here.
+            network.connect(i, wrapper, NAME_COST + 1)
     last_child: dict[int, int] = {}
     for i, (block, cost) in enumerate(zip(blocks, costs), start=2):
         if cost > 0:
