@@ -39,6 +39,20 @@ def test_quality_counts_equal_a_count_by_hand(spark):
     assert keep_quality(frame.where("false")).count() == 0
 
 
+def test_menus_without_separators_are_removed(spark):
+    names = [f"{a}{b}" for a in ("Home", "News", "Sport", "Shop", "Help", "Jobs", "Maps", "Cars")
+             for b in ("land", "page", "list", "room", "line", "desk", "care", "zone")]
+    rows = ["\n".join(names), "\r\n\r\n".join(names).lower(), " ".join(names),
+            "\n".join(" ".join(names[i:i + 8]).lower() for i in range(0, 64, 8)),
+            "\n".join(names * 2000)]
+    menu = "\n".join(names[:9])
+    wrapped = PROSE.replace(" some", "\nsome")
+    kept = [f"{menu}\n{PROSE}\n{menu}", f"A Title\n\n{PROSE}", wrapped]
+    frame = spark.createDataFrame(list(enumerate(rows + kept)), "doc_id int, text string")
+    found = keep_quality(frame).orderBy("doc_id").collect()
+    assert [r.text for r in found] == [PROSE, *kept[1:]]
+
+
 @pytest.mark.parametrize("url, expected", [
     ("http://a.net/x", ("a.net", "/x", "net/", "block")),
     ("http://A.Example.NET/en/1?q", ("a.example.net", "/en/1", "example.net/en/", "allow")),

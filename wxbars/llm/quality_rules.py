@@ -1,7 +1,7 @@
 """Quality rules that clean line by line before they judge a document.
 
-Every line is checked for punctuation, navigation and boilerplate.  Lines that
-fail are removed, and a document that loses too much of its text is rejected.
+Every line is checked for punctuation, navigation and boilerplate.  Runs of short
+lines without punctuation are navigation too.  Lines that fail are removed, and a document that loses too much of its text is rejected.
 A few counts over the whole text reject documents that are too short or repeat
 themselves.  Everything is a SQL expression, so the rules run inside the scan
 and nothing is shuffled.
@@ -25,8 +25,19 @@ MAX_REPEAT_PERCENT = 50           # words inside three-word windows that recur
 MAX_LINE_SYMBOLS = 0.2            # symbols per word of a line
 MAX_LINE_MARKS = 0.3              # `!` and `?` per word of a line
 MIN_MENU_ITEMS = 3                # separators that make a line a menu
+MIN_MENU_LINES = 5                # bare lines in a row that make a menu
+MAX_MENU_LINE = 120               # characters of such a line
+MIN_TITLE_WORDS = 8               # capitalised words that make a bare line a menu
 MIN_KEPT_SHARE = 0.5              # of a document's word characters
 
+# A bare line has no punctuation of sentences or code, and no mark or number of
+# a list before it.  Possessive repeats keep long menus off the stack.
+BARE_LINE = (r"[\x20\t\r]*+(?![-*+#>•·–]|\d)"
+             r"[^\n.,;:!?…\"”»。、，！？：；؟،।=(){}\[\]<>]" f"{{1,{MAX_MENU_LINE}}}+" r"(?:\n\s*+|\z)")
+TITLE_LINE = (r"[\x20\t]*+(?:\p{Lu}\p{Ll}*+(?:[\x20\t\r]++|(?=\n|\z)))" f"{{{MIN_TITLE_WORDS},}}+"
+              r"(?:\n|\z)")
+MENU = f"(?m)^(?:(?:{BARE_LINE}){{{MIN_MENU_LINES},}}+|{TITLE_LINE})"
+
 # Phrases of page furniture; a short line that holds one is not prose.
 BOILERPLATE = (
     "all rights reserved", "back to top", "click here", "cookie", "javascript", "lorem ipsum",
@@ -101,6 +112,12 @@ def with_repeated_words(docs: DataFrame, words: str, result: str) -> DataFrame:
             .drop("_hashes", "_sorted", "_pairs"))
 
 
+def without_menus(text: Column) -> Column:
+    """The text without menus that have an entry, or entries parted by spaces, in a line."""
+    return F.when(text.rlike(MENU), F.regexp_replace(
+        F.regexp_replace(text, MENU, ""), r"\n\z", "")).otherwise(text)
+
+
 def line_passes(line: Column) -> Column:
     """Whether a line reads like prose."""
     def odd_marks(words: Column) -> Column:
@@ -127,15 +144,15 @@ def judge_quality(docs: DataFrame, text_col: str = "text") -> DataFrame:
     judged = docs.select(F.struct("*").alias("_row"),
                          F.coalesce(F.col(text_col), F.lit("")).alias("_text"))
     text, words = F.col("_text"), F.col("_words")
-    lines = F.split(text, "\n")
+    lines, prose = F.split(text, "\n"), F.col("_prose")
     spoken = F.filter(lines, lambda x: x.rlike(f"[^{SPACE}]"))
-    judged = judged.withColumns({
+    judged = judged.withColumn("_prose", without_menus(text)).withColumns({
         "_words": words_of(text),
         "n_symbols": count_matches(text, f"[{SYMBOLS}]").cast("long"),
         "n_dup_lines": let(spoken, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"),
         # Most texts hold nothing that a line could fail for.
-        "clean_text": F.when(text.rlike(ODD_MARKS) | holds_phrase(F.lower(text)), F.array_join(
-            F.filter(lines, line_passes), "\n")).otherwise(text),
+        "clean_text": F.when(prose.rlike(ODD_MARKS) | holds_phrase(F.lower(prose)), F.array_join(
+            F.filter(F.split(prose, "\n"), line_passes), "\n")).otherwise(prose),
     })
     judged = with_repeated_words(judged, "_words", "n_repeat_words").withColumns({
         "n_words": F.size(words).cast("long"),
