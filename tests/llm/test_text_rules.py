@@ -39,6 +39,20 @@ def test_quality_counts_equal_a_count_by_hand(spark):
     assert keep_quality(frame.where("false")).count() == 0
 
 
+def test_clean_lines_with_marks_are_kept(spark):
+    clean = ["# Introduction", "* Buy fresh milk", "Q&A session", "**Note** this *one* word",
+             "$ ls | wc", "if (a < b && c > d) {", "#include <stdio.h>",
+             "Crumble the cookie dough into a bowl.", "This JavaScript tutorial is about loops."]
+    # Made-up junk.
+    junk = ["word### other***", "# one | two | three | four", "This site uses cookies.",
+            "Please enable JavaScript.", "$$$ cheap $$$"]
+    text = "\n".join([PROSE, *(x for pair in zip(clean, junk) for x in pair), *clean[len(junk):]])
+    listed = "\n".join(f"* Buy milk{i} and bread{i}" for i in range(20))
+    frame = spark.createDataFrame([(1, text), (2, listed)], "doc_id int, text string")
+    assert [r.text for r in keep_quality(frame).orderBy("doc_id").collect()] == [
+        "\n".join([PROSE, *clean]), listed]
+
+
 def test_menus_without_separators_are_removed(spark):
     names = [f"{a}{b}" for a in ("Home", "News", "Sport", "Shop", "Help", "Jobs", "Maps", "Cars")
              for b in ("land", "page", "list", "room", "line", "desk", "care", "zone")]

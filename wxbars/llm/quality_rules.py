@@ -22,7 +22,7 @@ ODD_MARKS = f"[{SYMBOLS}!?»•·]"    # what the punctuation and menu rules cou
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50           # words inside three-word windows that recur
-MAX_LINE_SYMBOLS = 0.2            # symbols per word of a line
+MAX_LINE_SYMBOLS = 0.2            # symbols per word of a line with more than one
 MAX_LINE_MARKS = 0.3              # `!` and `?` per word of a line
 MIN_MENU_ITEMS = 3                # separators that make a line a menu
 MIN_MENU_LINES = 5                # bare lines in a row that make a menu
@@ -30,6 +30,15 @@ MAX_MENU_LINE = 120               # characters of such a line
 MIN_TITLE_WORDS = 8               # capitalised words that make a bare line a menu
 MIN_KEPT_SHARE = 0.5              # of a document's word characters
 
+# Marks that belong to clean text: of lists, headings, quotes and prompts at the
+# start of a line, and pairs around words in bold or italics.
+FORMAT_MARKS = (r"^[\x20\t]*(?:#{1,6}|[*>$%])[\x20\t]+"
+                r"|(?<![\p{L}\d*])(\*{1,2})(?=[^\s*])[^*]+(?<=\S)\1(?![\p{L}\d*])")
+# Program code is full of symbols, but seldom has one three times in a row; such a
+# line ends or computes like a statement.
+CODE_LINE = (rf"^(?!.*([{SYMBOLS}])\1\1).*(?:"
+             r"[{};][\x20\t\r]*$|\s(?:=|[-+=!<>]=|&&|\|\||[-=]>)\s|(?<!\S)#(?:include|define|!))")
+
 # A bare line has no punctuation of sentences or code, and no mark or number of
 # a list before it.  Possessive repeats keep long menus off the stack.
 BARE_LINE = (r"[\x20\t\r]*+(?![-*+#>•·–]|\d)"
@@ -40,8 +49,11 @@ MENU = f"(?m)^(?:(?:{BARE_LINE}){{{MIN_MENU_LINES},}}+|{TITLE_LINE})"
 
 # Phrases of page furniture; a short line that holds one is not prose.
 BOILERPLATE = (
-    "all rights reserved", "back to top", "click here", "cookie", "javascript", "lorem ipsum",
-    "privacy policy", "terms of service", "terms of use",
+    "accept all cookies", "accept cookies", "all rights reserved", "back to top", "click here",
+    "cookie notice", "cookie policy", "cookie preferences", "cookie settings", "enable javascript",
+    "javascript is disabled", "javascript is not enabled", "javascript is required", "lorem ipsum",
+    "privacy policy", "requires javascript", "terms of service", "terms of use", "use of cookies",
+    "uses a cookie", "uses cookies", "we use cookies",
 )
 MAX_BOILERPLATE_WORDS = 30
 
@@ -121,9 +133,10 @@ def without_menus(text: Column) -> Column:
 def line_passes(line: Column) -> Column:
     """Whether a line reads like prose."""
     def odd_marks(words: Column) -> Column:
-        symbols, marks = count_matches(line, f"[{SYMBOLS}]"), count_matches(line, "[!?]")
+        symbols = count_matches(F.regexp_replace(line, FORMAT_MARKS, ""), f"[{SYMBOLS}]")
+        marks = count_matches(line, "[!?]")
         menu = count_matches(line, r"\s[|»>•·]\s") >= MIN_MENU_ITEMS
-        return ((symbols > MAX_LINE_SYMBOLS * words)
+        return (((symbols > 1) & (symbols > MAX_LINE_SYMBOLS * words) & ~line.rlike(CODE_LINE))
                 | ((marks > MAX_LINE_MARKS * words) & (marks > 2)) | menu)
 
     n_words = count_matches(line, f"[^{SPACE}]+")
