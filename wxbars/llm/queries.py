@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wxbars.llm.lexical_search import rank_documents
 from wxbars.llm.main_text import extract_main_text
 from wxbars.llm.packing import pack_documents
 from wxbars.llm.piece_coding import encode_pieces
@@ -85,3 +86,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Quality score of every document by a model fitted on labelled ones."""
     docs = read(spark, folder, "documents")
     return score_quality(docs, fit_quality(docs, read(spark, folder, "labels")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that share most with each benchmark item."""
+    return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
