@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wxbars.llm.byte_pairs import encode_bytes
 from wxbars.llm.lexical_search import rank_documents
 from wxbars.llm.main_text import extract_main_text
 from wxbars.llm.packing import pack_documents
@@ -91,3 +93,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
     """The fifty documents that share most with each benchmark item."""
     return rank_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"), k=50)
+
+
+def byte_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Checksums of every document's byte-level tokens and of what they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    coded = encode_bytes(read(spark, folder, "documents"), ranks, decoded_col="decoded")
+    return coded.select("doc_id", (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("tokens", 256).alias("ids_sha256"),
+                        F.sha2("decoded", 256).alias("decoded_sha256"))

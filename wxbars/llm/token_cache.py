@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
 import numpy as np
+import pyarrow as pa
 
 
 class WordCache:
@@ -31,7 +32,7 @@ class WordCache:
         self.ids = np.zeros(0, np.uint32)
         self.ends = np.zeros(1, np.int64)
 
-    def learn(self, words: set[bytes]) -> None:
+    def learn(self, words: Collection[bytes]) -> None:
         new = [w for w in words if w not in self.codes]
         if not new:
             return
@@ -41,6 +42,22 @@ class WordCache:
         self.ids = np.concatenate([self.ids, *ids])
         self.ends = np.concatenate([self.ends, self.ends[-1] + np.cumsum(np.concatenate(counts))])
 
+    def encode_flat(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in turn, and how many each word has.
+
+        Arrow numbers the distinct words, so only those become Python objects.
+        """
+        if len(self.codes) > self.cached_words:
+            self.clear()
+        numbered = words.cast(pa.large_binary()).dictionary_encode()
+        distinct = numbered.dictionary.to_pylist()
+        self.learn(distinct)
+        known = np.fromiter(map(self.codes.__getitem__, distinct), np.int64, len(distinct))
+        codes = known[numbered.indices.to_numpy()]
+        starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
+        before = np.cumsum(lengths) - lengths
+        return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())], lengths
+
     def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
         """Ids of each text in turn."""
         if len(self.codes) > self.cached_words:
