@@ -15,6 +15,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,6 +28,7 @@ WINDOW = 4096
 OPEN_WINDOWS = 16
 MERGED_PARTITIONS = 64     # partitions whose leftovers are merged together
 END_OF_TEXT = 2
+ROWS_AT_ONCE = 1024
 
 
 class WordTokens(WordCache):
@@ -37,8 +39,13 @@ class WordTokens(WordCache):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
 
-    def split(self, text: bytes) -> list[bytes]:
-        return text.split()
+    def encode_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
+        """Ids of each text in turn."""
+        words = pc.ascii_split_whitespace(texts)
+        ids, counts = self.encode_flat(words.flatten())
+        ends = np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(words.value_lengths())]].tolist()
+        for start, end in zip(ends, ends[1:]):
+            yield ids[start:end]
 
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         # One string with spaces is much faster than a call for each word.
@@ -136,7 +143,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
     packed each by itself; other columns are ignored.  `window` is a power of
     two.  `tokenizer_path` must be readable on every executor.
     """
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
     layout = (f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long, "
               "sequence_id long, offset long, ids binary")
@@ -146,11 +153,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = WINDOW,
         partition, count, id_type = TaskContext.get().partitionId(), 0, None
         for batch in batches:
             id_type = batch.schema.field("id").type
-            texts = [t.as_py() or b"" for t in batch.column("text")]
-            for first in range(0, len(texts), 256):
-                closed = []
-                ids = tokens.encode_all(texts[first:first + 256])
-                for doc, found in zip(batch.column("id")[first:first + 256].to_pylist(), ids):
+            for first in range(0, batch.num_rows, ROWS_AT_ONCE):
+                closed, part = [], batch.slice(first, ROWS_AT_ONCE)
+                ids = tokens.encode_texts(part.column("text").fill_null(""))
+                for doc, found in zip(part.column("id").to_pylist(), ids):
                     for pieces in packer.add(doc, np.append(found, np.uint32(end_id))):
                         closed.append((partition << 32 | count, pieces))
                         count += 1
