@@ -12,6 +12,8 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wxbars.operators import blocks
+
 
 def ceil_fraction(n: Column, fraction: float) -> Column:
     """ceil(fraction * n) computed exactly: (n * p + q - 1) div q for p/q."""
@@ -23,17 +25,22 @@ def ceil_fraction(n: Column, fraction: float) -> Column:
 def chronological_split(df: DataFrame, test_size: float = 0.2, keys=("market",),
                         order_by=("timestamp", "source_file"), name: str = "is_test") -> DataFrame:
     """The last ceil(test_size * n) rows of each series are test rows."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    whole = Window.partitionBy(*keys)
-    n = F.count(F.lit(1)).over(whole)
-    return df.withColumn(name, F.row_number().over(w) > n - ceil_fraction(n, test_size))
+    n = F.col(blocks.SERIES_ROWS)
+    return blocks.without_positions(
+        blocks.with_positions(df, keys, order_by)
+        .withColumn(name, F.col(blocks.POSITION) >= n - ceil_fraction(n, test_size)))
 
 
 def contiguous_folds(df: DataFrame, k: int = 3, keys=("market",),
                      order_by=("timestamp", "source_file"), name: str = "fold") -> DataFrame:
     """Unshuffled contiguous folds 0..k-1; the first (m mod k) get one extra row."""
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    return df.withColumn(name, (F.ntile(k).over(w) - 1).cast("int"))
+    n, at = F.col(blocks.SERIES_ROWS), F.col(blocks.POSITION)
+    size, longer = F.floor(n / k), n % k
+    in_longer = longer * (size + 1)
+    fold = F.when(at < in_longer, F.floor(at / (size + 1))) \
+        .otherwise(longer + F.floor((at - in_longer) / F.greatest(size, F.lit(1))))
+    return blocks.without_positions(
+        blocks.with_positions(df, keys, order_by).withColumn(name, fold.cast("int")))
 
 
 def random_split(df: DataFrame, id_cols, test_size: float = 0.2, seed: int = 42,

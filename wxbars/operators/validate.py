@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wxbars.operators import blocks, timeseries
+
 # Features the models need from the feature table (sma_5 is computed by them).
 REQUIRED_FEATURES = ["temp_surface", "WTI_Volume", "lag_WTI_Close", "price_rsi",
                      "humidity_700", "max_wind_surface"]
@@ -22,23 +24,28 @@ def validate_shifts(df: DataFrame, keys=("market",), order_by=("timestamp", "sou
     """
     lags = {"lag_WTI_Close": "WTI_Close"} if lags is None else lags
     leads = {"forecast_temp_surface": "temp_surface"} if leads is None else leads
-    w = Window.partitionBy(*keys).orderBy(*order_by)
-    has_prev = F.lag(F.lit(True)).over(w).isNotNull()
-    has_next = F.lead(F.lit(True)).over(w).isNotNull()
-    checks = []
-    for stored, src in lags.items():
-        checks.append((stored, has_prev, F.col(stored).eqNullSafe(F.lag(src).over(w))))
-    for stored, src in leads.items():
-        checks.append((stored, has_next, F.col(stored).eqNullSafe(F.lead(src).over(w))))
-    flags = df.select(*[e.alias(f"e{i}") for i, (_, e, _) in enumerate(checks)],
-                      *[m.alias(f"m{i}") for i, (_, _, m) in enumerate(checks)])
+    names = [*lags, *leads]
+
+    def neighbours(rows: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+        before = {f"_before_{name}": src for name, src in lags.items()}
+        after = {f"_after_{name}": src for name, src in leads.items()}
+        rows = timeseries.lag_features(rows, before, 1, keys, order_by)
+        return timeseries.lead_features(rows, after, 1, keys, order_by)
+
+    rows = blocks.in_blocks(blocks.with_positions(df, keys, order_by), keys, neighbours, 1, 1)
+    at = F.col(blocks.POSITION)
+    has_prev, has_next = at > 0, at < F.col(blocks.SERIES_ROWS) - 1
+    checks = [(has_prev, F.col(name).eqNullSafe(F.col(f"_before_{name}"))) for name in lags]
+    checks += [(has_next, F.col(name).eqNullSafe(F.col(f"_after_{name}"))) for name in leads]
+    flags = rows.select(*[e.alias(f"e{i}") for i, (e, _) in enumerate(checks)],
+                        *[m.alias(f"m{i}") for i, (_, m) in enumerate(checks)])
     aggs = []
     for i in range(len(checks)):
         aggs += [F.count_if(F.col(f"e{i}")).alias(f"n{i}"),
                  F.count_if(F.col(f"e{i}") & ~F.col(f"m{i}")).alias(f"x{i}")]
     rows = [F.struct(F.lit(name).alias("check"), F.col(f"n{i}").alias("rows_checked"),
                      F.col(f"x{i}").alias("mismatches"))
-            for i, (name, _, _) in enumerate(checks)]
+            for i, name in enumerate(names)]
     return flags.agg(*aggs).select(F.inline(F.array(*rows)))
 
 

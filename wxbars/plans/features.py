@@ -9,8 +9,8 @@ Order of steps matters and is kept:
   4. lags and the forecast lead see only rows left after the filter;
   5. only then is every column forward- and backward-filled per market.
 
-Shifts and fills share one window partitioning (market) and order
-(timestamp, source_file), so the post-join work is one shuffle and one sort.
+Shifts and fills run over blocks of a market's rows, so a market with many weather
+files a day is no single task.
 The join itself is planned by Spark; AQE turns it into a broadcast join only
 when the runtime size of a side is below the broadcast threshold.
 """
@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wxbars.operators import grids, price_bars, timeseries
+from wxbars.operators import blocks, grids, price_bars, timeseries
+from wxbars.session import materialize
 
 FEATURE_KEYS = ["market", "timestamp", "source_file"]
 FEATURE_ORDER = ["timestamp", "source_file"]
@@ -71,12 +72,19 @@ def join_prices_weather(prices: DataFrame, weather: DataFrame) -> DataFrame:
     return joined.select(*[c for c in FEATURE_COLUMNS if c in joined.columns])
 
 
-def shift_and_fill(joined: DataFrame, keys=("market",), order_by=FEATURE_ORDER) -> DataFrame:
-    """Add lags and the lead, then fill every numeric column per market."""
-    out = timeseries.lag_features(joined, LAGS, 1, keys, order_by)
-    out = timeseries.lead_features(out, LEADS, 1, keys, order_by)
-    out = timeseries.forward_backward_fill(out, NUMERIC_FEATURES, keys, order_by)
-    return out.select(*FEATURE_COLUMNS)
+def shift_and_fill(joined: DataFrame, keys=("market",), order_by=FEATURE_ORDER,
+                   block_rows: int = blocks.BLOCK_ROWS) -> DataFrame:
+    """Add lags and the lead, then fill every numeric column per market.
+
+    The joined rows are stored first, since the steps read them several times.
+    """
+    def shift(rows: DataFrame, keys: list[str], order_by: list[str]) -> DataFrame:
+        out = timeseries.lag_features(rows, LAGS, 1, keys, order_by)
+        return timeseries.lead_features(out, LEADS, 1, keys, order_by)
+
+    placed = blocks.with_positions(materialize(joined), keys, order_by)
+    shifted = blocks.in_blocks(placed, keys, shift, before=1, after=1, block_rows=block_rows)
+    return blocks.fill_in_blocks(shifted, NUMERIC_FEATURES, keys).select(*FEATURE_COLUMNS)
 
 
 def build_feature_table(quotes: DataFrame, messages: DataFrame, catalog: DataFrame,
@@ -96,7 +104,9 @@ def features_from(bars: DataFrame, weather: DataFrame, start: dt.date = DEFAULT_
 
 def weather_lead(weather: DataFrame) -> DataFrame:
     """Next weather file's surface temperature per market, as a forecast."""
-    out = timeseries.lead_features(weather, LEADS, 1, ("market",), ("date", "source_file"))
+    placed = blocks.with_positions(materialize(weather), ["market"], ["date", "source_file"])
+    out = blocks.in_blocks(placed, ["market"], after=1, compute=lambda rows, keys, order_by:
+                           timeseries.lead_features(rows, LEADS, 1, keys, order_by))
     return out.select("source_file", "market", "date", "forecast_temp_surface")
 
 

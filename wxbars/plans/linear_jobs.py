@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxbars.models import linear, metrics
-from wxbars.operators import splits, timeseries
+from wxbars.operators import blocks, splits, timeseries
 from wxbars.session import materialize
 
 TARGET = "WTI_Close"
@@ -24,8 +24,10 @@ RIDGE_ALPHA = 1.0
 
 def with_sma_5(features: DataFrame) -> DataFrame:
     """Adds sma_5, the trailing 5-row mean close per market (training-time feature)."""
-    return features.withColumn(
-        "sma_5", timeseries.moving_average_column(TARGET, 5, ["market"], ORDER))
+    placed = blocks.with_positions(features, ["market"], ORDER)
+    return blocks.without_positions(blocks.in_blocks(
+        placed, ["market"], before=4, compute=lambda rows, keys, order_by:
+        timeseries.moving_average(rows, TARGET, 5, keys, order_by)))
 
 
 def model_rows(features: DataFrame, columns, test_size: float = 0.2) -> DataFrame:
