@@ -15,6 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from wxbars.operators.quantiles import quantiles
+from wxbars.session import materialize
+
 
 def _q(c: str) -> F.Column:
     return F.col(f"`{c}`")
@@ -27,25 +30,26 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample stddev, min, interpolated quartiles and max per column.
 
-    The columns are unpivoted into (column_name, x) rows by a narrow
-    generator and summarised by one aggregation grouped by column, which keeps
-    the generated code small however many columns there are.  Quartiles are
-    exact (`percentile` interpolates at position p * (count - 1));
-    `describe_cells_approx` offers sketch-based percentiles for columns too
-    large to hold their distinct values in one task.
+    The columns are unpivoted into (column, value) rows and summarised by one
+    aggregation.  Quartiles are exact, interpolated at position p * (count - 1) and
+    found by narrowing value ranges, so no task holds a column's distinct values;
+    `describe_cells_approx` offers sketches where one pass has to do.  NaN counts as
+    missing.
     """
     cols = list(cols) if cols is not None else numeric_columns(df)
-    values = df.select(F.inline(F.array(*[
-        F.struct(F.lit(i).alias("_pos"), F.lit(c).alias("column_name"),
-                 _q(c).cast("double").alias("x")) for i, c in enumerate(cols)])))
-    return (values.groupBy("_pos", "column_name")
-            .agg(F.count("x").alias("count"), F.avg("x").alias("mean"),
-                 F.stddev_samp("x").alias("stddev"), F.min("x").alias("min"),
-                 F.percentile("x", [0.25, 0.5, 0.75]).alias("_q"), F.max("x").alias("max"))
-            .orderBy("_pos")
-            .select("column_name", "count", "mean", "stddev", "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),
-                    F.col("_q")[2].alias("q75"), "max"))
+    values = materialize(df.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("group"), F.nullif(_q(c).cast("double"), F.lit(float("nan")))
+                 .alias("x")) for i, c in enumerate(cols)]))).where("x is not null"))
+    stats = {r[0]: r[1:] for r in values.groupBy("group").agg(
+        F.count("x"), F.avg("x"), F.stddev_samp("x"), F.min("x"), F.max("x")).collect()}
+    found = quantiles(values, {i: s[0] for i, s in stats.items()}, [0.25, 0.5, 0.75])
+    rows = []
+    for i, c in enumerate(cols):
+        count, mean, stddev, least, greatest = stats.get(i, (0, None, None, None, None))
+        rows.append((c, count, mean, stddev, least, *found.get(i, [None] * 3), greatest))
+    return df.sparkSession.createDataFrame(
+        rows, "column_name string, count long, mean double, stddev double, min double, "
+        "q25 double, q50 double, q75 double, max double")
 
 
 def histogram(df: DataFrame, cols: Sequence[str], bins: int = 20) -> DataFrame:
