@@ -43,6 +43,24 @@ def sufficient_statistics(df: DataFrame, features: Sequence[str], target: str,
     return complete.groupBy(*keys).agg(*stats) if keys else complete.agg(*stats)
 
 
+def add_statistics(a: dict | None, b: dict, p: int) -> dict:
+    """Statistics of two groups together, from those of each."""
+    if not a:
+        return b
+    n = a["n"] + b["n"]
+    shift = {c: b[c] - a[c] for c in ["my", *(f"mx{i}" for i in range(p))]}
+    out = {"n": n, **{c: a[c] + d * b["n"] / n for c, d in shift.items()}}
+
+    def joint(name: str, one: str, other: str) -> None:
+        out[name] = a[name] + b[name] + shift[one] * shift[other] * a["n"] * b["n"] / n
+    joint("syy", "my", "my")
+    for i in range(p):
+        joint(f"sxy{i}", f"mx{i}", "my")
+        for j in range(i, p):
+            joint(f"sxx{i}_{j}", f"mx{i}", f"mx{j}")
+    return out
+
+
 def solve(stats: dict, p: int, alpha: float) -> list[float | None]:
     """[intercept, b_1..b_p] from one group's statistics; Nones if not unique."""
     n = stats["n"] or 0

@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pyspark.sql import functions as F
 
-from wxbars.operators import drift, grids, price_bars, profile, splits, timeseries, validate
-from wxbars.plans import boosting_jobs, features, jobs, linear_jobs, reports, stores
+from wxbars.operators import (drift, grids, price_bars, price_map, profile, splits, timeseries,
+                              validate)
+from wxbars.plans import backtests, boosting_jobs, features, jobs, linear_jobs, reports, stores
 from wxbars.session import materialize, work_path
 from wxbars.sources import grib, grid_files, tables
 
@@ -309,6 +310,12 @@ def model_readiness(spark: SparkSession, folder: str) -> DataFrame:
     return linear_jobs.model_readiness(spark, feature_rows(spark, folder))
 
 
+def next_day_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Write next-day forecasts by models of the past and their errors by month."""
+    return backtests.run_next_day_backtest(spark, _bars(spark, folder), _weather(spark, folder),
+                                           work_path(spark, "backtest"))
+
+
 # Boosted trees --------------------------------------------------------------
 
 def fit_boosted_regularized(spark: SparkSession, folder: str) -> DataFrame:
@@ -381,3 +388,8 @@ def weather_price_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per market, how strongly the close moves with each weather feature."""
     return profile.correlation_by_group(feature_rows(spark, folder), "WTI_Close",
                                         features.WEATHER_COLUMNS, ["market"])
+
+
+def temperature_price_map(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market and grid cell, how the temperature moves with the daily return."""
+    return price_map.temperature_price_map(_messages(spark, folder), _bars(spark, folder))
