@@ -54,6 +54,17 @@ def test_broken_files_are_unreadable(content):
         list(read_messages(content))
 
 
+@pytest.mark.parametrize("section, octet, value", [(2, 5, 50), (4, 3, 64), (4, 3, 128)])
+def test_other_grids_and_packings_are_refused(section, octet, value):
+    raw = bytearray(grib_message([1, 2], 4, (1, 2)))
+    at = 8
+    for _ in range({2: 1, 4: 2}[section]):
+        at += int.from_bytes(raw[at:at + 3], "big")
+    raw[at + octet] |= value
+    with pytest.raises(UnreadableFile, match="simple packing"):
+        list(read_messages(bytes(raw)))
+
+
 def test_backlog_names_variables_and_keeps_errors(spark):
     good, now = grib_message([1], 4, (1, 1)), dt.datetime(2025, 5, 1)
     files = spark.createDataFrame(
