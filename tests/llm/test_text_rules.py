@@ -1,11 +1,13 @@
 """Quality rules, url rules, main text and pseudonyms on made-up rows."""
 
+import random
 import re
+import time
 from collections import Counter
 
 import pytest
 
-from wxbars.llm.main_text import extract_main_text, main_text
+from wxbars.llm.main_text import Network, extract_main_text, main_text
 from wxbars.llm.pseudonyms import Pseudonyms, luhn_digit, pseudonymise
 from wxbars.llm.quality_rules import judge_quality, keep_quality
 from wxbars.llm.url_filter import filter_urls
@@ -76,6 +78,12 @@ def test_menus_without_separators_are_removed(spark):
     ("http://best-casino.example.com/", ("best-casino.example.com", "/", None, "block")),
     ("http://x.com/cheap/pills", ("x.com", "/cheap/pills", None, "block")),
     ("http://essex.example.com/hot-water", ("essex.example.com", "/hot-water", None, "allow")),
+    ("http://milford.example.com/", ("milford.example.com", "/", None, "allow")),
+    ("http://pornic.example.fr/", ("pornic.example.fr", "/", None, "allow")),
+    ("http://x.com/win-cheap-flights", ("x.com", "/win-cheap-flights", None, "allow")),
+    ("http://x.com/adult-education/student-loan",
+     ("x.com", "/adult-education/student-loan", None, "allow")),
+    ("http://mycasino.example.com/", ("mycasino.example.com", "/", None, "block")),
     ("no scheme", ("", "", None, "allow")), (None, ("", "", None, "allow"))])
 def test_url_verdicts(spark, url, expected):
     frame = spark.createDataFrame([(1, url, "x")], "page_id int, url string, host string")
@@ -119,6 +127,50 @@ def test_a_name_on_a_wrapper_does_not_cost_the_article(wrapper, inner):
     assert text.count("paragraph") == 4 and "small files" not in text
 
 
+ARTICLE = "<p>This is a long paragraph of plain prose, which goes on and on to its very end.</p>"
+
+
+@pytest.mark.parametrize("name", ['id="comments"', 'class="siteFooter"', 'class="post-replies"'])
+@pytest.mark.parametrize("outer", ["<div>", "<article>"])
+def test_comments_and_footers_are_out_whatever_their_length(name, outer):
+    remarks = "<p>I read this twice, and I still think that the author is right about it.</p>" * 9
+    page = f"<body>{outer}{ARTICLE * 2}<div {name}>{remarks}</div>"
+    assert main_text(page).count("paragraph") == 2 and "twice" not in main_text(page)
+
+
+def test_short_cut_and_oddly_named_pages():
+    assert main_text("<p>Shop closed today.</p>") == "Shop closed today."
+    assert main_text('<div class="comments-open">' + ARTICLE * 3 + "</div>").count("paragraph") == 3
+    assert main_text(ARTICLE + '<div class="a') .endswith("very end.")
+
+
+@pytest.mark.parametrize("html", [
+    "<a" * 100_000, (ARTICLE + "<div><a href=x>Short</a></div>") * 25_000,
+    "<div class='widget'>" * 300 + ARTICLE * 100])
+def test_long_pages_end_in_time(html):
+    start = time.process_time()
+    main_text(html)
+    assert time.process_time() - start < 60
+
+
+def test_the_cut_is_the_cheapest_of_all():
+    rng = random.Random(6)
+    for _ in range(60):
+        nodes = rng.randint(3, 8)
+        edges = [(a, b, rng.randint(0, 9)) for a in range(nodes) for b in range(nodes)
+                 if a != b and rng.random() < 0.6]
+        network = Network(nodes - 2)
+        for edge in edges:
+            network.connect(*edge)
+
+        def cost(side):
+            return sum(c for a, b, c in edges if a in side and b not in side)
+        others = range(2, nodes)
+        sides = [{0, *(n for i, n in enumerate(others) if chosen >> i & 1)}
+                 for chosen in range(1 << len(others))]
+        assert cost(set(network.source_side())) == min(map(cost, sides))
+
+
 def test_main_text_rows(spark):
     frame = spark.createDataFrame([(1, "u", PAGE, 1), (2, None, None, 1)],
                                   "page_id int, url string, html string, text int")
@@ -161,6 +213,33 @@ def test_values_are_found_next_to_other_text(before, value, after):
         assert Pseudonyms(b"key", undo=True).replace(text) == (value + after, 1)
 
 
+# Made-up values in two notations each.
+@pytest.mark.parametrize("one, other", [
+    ("+1 (555) 010-7713", "+15550107713"), ("+44 20 7946 0958", "+442079460958"),
+    ("25/12/1980", "1980-12-25"), ("05.04.1980", "1980-04-05"), ("04/05/1980", "1980-04-05"),
+    ("Jane.Doe@Example.com", "jane.doe@example.com"), ("4111 1111 1111 1111", "4111111111111111")])
+def test_one_value_in_two_notations_has_one_pseudonym(one, other):
+    names = Pseudonyms(b"key")
+    found = [names.replace(v)[0] for v in (one, other)]
+    if "@" in one or "+" in one or "4111" in one:
+        found = [re.sub(r"[ ()-]", "", v.lower()) for v in found]
+    else:
+        numbers = [re.findall(r"\d+", v) for v in found]
+        order = [1, 0, 2] if one.startswith("04/") else [0, 1, 2]
+        found = [[numbers[0][i] for i in order], numbers[1][::-1]]
+    assert found[0] == found[1] and found[0] != other
+
+
+def test_a_text_without_spaces_ends_in_time():
+    start = time.process_time()
+    names, back = Pseudonyms(b"key"), Pseudonyms(b"key", undo=True)
+    assert names.replace("x" * 1_000_000 + "1@")[1] == 0
+    for value in ("0a" * 50_000, "long.Name" * 9_000 + "@mail.example.com"):
+        text, count = names.replace(value)
+        assert count == 1 and len(text) == len(value) and back.replace(text) == (value, 1)
+    assert time.process_time() - start < 30
+
+
 def test_pseudonyms_are_a_permutation():
     network = Pseudonyms(b"k").network
     for size in (1, 2, 7, 100):

@@ -27,6 +27,8 @@ TOKEN = re.compile(
     rf"<!--.*?(?:-->|\Z)|<({RAW})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>"']++|"[^"]*+"|'[^']*+')*+|[^>]*)>""",
     re.DOTALL | re.IGNORECASE)
+CLOSED = re.compile(r"(?:--|</\w+\s*)>\Z")
+CUT_TAG = re.compile(r"<(?:[a-z/!?].*)?\Z", re.DOTALL | re.IGNORECASE)   # a page that ends in a tag
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""",
                        re.IGNORECASE)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""",
@@ -45,6 +47,8 @@ BOILERPLATE_NAMES = frozenset(
     "navigation newsletter notice notices notification pager pagination popup promo promotion "
     "related replies reply respond search share sharing sidebar signup social sponsor sponsored "
     "subscribe teaser toolbar widget".split())
+# What readers write and what ends a page is never its main text, however long.
+NEVER_CONTENT_NAMES = frozenset("comment comments disqus footer replies reply respond".split())
 # These name the head of a page, but inside an article that of the article.
 HEAD_NAMES = frozenset(("header", "masthead"))
 
@@ -53,8 +57,8 @@ HEAD_NAMES = frozenset(("header", "masthead"))
 NEUTRAL, CONTENT, BOILERPLATE, FORM, NAMED, REMARK = range(6)
 SURROUNDING_COST = {NEUTRAL: 0, CONTENT: 60, BOILERPLATE: -400, FORM: -400, NAMED: 0, REMARK: 0}
 NEIGHBOUR_COST, SIBLING_COST = 8, 12
-NAME_COST = 60
-MAX_NAMED = 8          # named elements around a block that count, from the inside
+NAME_COST, NEVER = 60, 1 << 40
+NAME = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")       # words of "siteFooter" and "site-footer"
 
 
 class Block(NamedTuple):
@@ -62,7 +66,8 @@ class Block(NamedTuple):
     place: int         # one of the six above, by what surrounds it
     parent: int        # number of the enclosing element
     linked: int        # characters inside links
-    named: tuple[int, ...] = ()    # numbers of the enclosing elements with a furniture name
+    named: tuple[int, ...] = ()    # enclosing elements with a furniture name; negative ones
+                                   # have a name that is never content
 
 
 class Element(NamedTuple):
@@ -76,10 +81,13 @@ class Element(NamedTuple):
         return (self.place, self.named) == (other.place, other.named)
 
 
-def _place(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
+def _names(attributes: str) -> set[str]:
+    return {word.lower() for m in ATTRIBUTE.finditer(attributes)
+            for word in NAME.findall(m[2] or m[3] or m[4] or "")}
+
+
+def _place(tag: str, attributes: str, names: set[str], outer: int) -> tuple[int, bool]:
     """The place of an element inside `outer`, and whether its name counts."""
-    names = {word for m in ATTRIBUTE.finditer(attributes)
-             for word in re.split(r"[^a-z]+", (m[2] or m[3] or m[4] or "").lower())}
     if HIDDEN.search(attributes):
         return BOILERPLATE, False
     if tag in ("html", "body"):
@@ -99,9 +107,14 @@ def _place(tag: str, attributes: str, outer: int) -> tuple[int, bool]:
 
 
 def _open(tag: str, attributes: str, outer: Element, number: int) -> Element:
-    place, is_named = _place(tag, attributes, outer.place)
+    names = _names(attributes)
+    place, is_named = _place(tag, attributes, names, outer.place)
     named = outer.named if place in (NAMED, REMARK) else ()
-    return Element(tag, place, number, (*named, number)[-MAX_NAMED:] if is_named else named)
+    if is_named and names & NEVER_CONTENT_NAMES:
+        named = (-number,)             # decides for all around it
+    elif is_named and not (named and named[0] < 0):
+        named = (*named, number)
+    return Element(tag, place, number, named)
 
 
 def page_blocks(html: str) -> list[Block]:
@@ -122,12 +135,16 @@ def page_blocks(html: str) -> list[Block]:
         pieces.clear()
         linked = 0
 
-    for token in TOKEN.finditer(html):
+    # No tag ends behind the last ">", so none is looked for there.
+    last = html.rfind(">") + 1
+    for token in TOKEN.finditer(html, 0, last):
         if token.start() > at:
             pieces.append(html[at:token.start()])
             linked += in_link * (token.start() - at)
         at = token.end()
         if token[3] is None:
+            if at == last and (token[1] or token[0].startswith("<!--")) and not CLOSED.search(token[0]):
+                at = len(html)         # it goes on to the end of the page
             continue
         tag, attributes = token[3].lower(), token[4]
         if tag == "br":
@@ -159,15 +176,22 @@ def page_blocks(html: str) -> list[Block]:
         if tag not in VOID and (attributes.strip() or not (plain or tag == "p")):
             numbered += 1
             stack.append(element)
-    pieces.append(html[at:])
+    pieces.append(CUT_TAG.sub("", html[at:]))
     close_block()
     return blocks
 
 
-def block_cost(block: Block) -> int:
+def usual_length(blocks: list[Block]) -> int:
+    """Words below which a block looks like boilerplate: 8, or fewer on a page whose
+    longest block outside of links and marked boilerplate is shorter."""
+    return min(8, max((b.text.count(" ") for b in blocks
+                       if SURROUNDING_COST[b.place] >= 0 and 2 * b.linked < len(b.text)), default=8))
+
+
+def block_cost(block: Block, usual: int = 8) -> int:
     """Evidence for content (positive) or boilerplate (negative)."""
     words = block.text.count(" ") + 1
-    prose = min(words, 40) - 8 + 4 * (block.text[-1] in ".!?\"'")
+    prose = min(words, 40) - usual + 4 * (block.text[-1] in ".!?\"'")
     links = 40 * block.linked // max(len(block.text), 1)
     return SURROUNDING_COST[block.place] + prose - links
 
@@ -183,48 +207,67 @@ class Network:
         self.room[b][a] = self.room[b].get(a, 0) + back
 
     def reachable(self) -> dict[int, int]:
-        """Each node that the source still reaches, with the one before it."""
-        before, waiting = {0: 0}, deque([0])
-        while waiting and 1 not in before:
+        """Each node that the source still reaches, with its distance."""
+        distance, waiting = {0: 0}, deque([0])
+        while waiting:
             a = waiting.popleft()
             for b, room in self.room[a].items():
-                if room and b not in before:
-                    before[b] = a
+                if room and b not in distance:
+                    distance[b] = distance[a] + 1
                     waiting.append(b)
-        return before
+        return distance
 
     def source_side(self) -> dict[int, int]:
-        """Fill the network by shortest paths; what stays reachable is the
-        source's side of the minimum cut."""
-        while 1 in (before := self.reachable()):
-            path, b = [], 1
-            while b:
-                path.append((before[b], b))
-                b = before[b]
-            flow = min(self.room[a][b] for a, b in path)
-            for a, b in path:
-                self.room[a][b] -= flow
-                self.room[b][a] += flow
-        return before
+        """Fill the network, all shortest paths at a time; what stays reachable is
+        the source's side of the minimum cut."""
+        ends = [list(room) for room in self.room]
+        while 1 in (distance := self.reachable()):
+            tried, path = [0] * len(ends), [0]
+            while path:
+                a = path[-1]
+                if a == 1:
+                    steps = list(zip(path, path[1:]))
+                    flow = min(self.room[x][y] for x, y in steps)
+                    for x, y in steps:
+                        self.room[x][y] -= flow
+                        self.room[y][x] += flow
+                    path = path[:1 + next(i for i, (x, y) in enumerate(steps) if not self.room[x][y])]
+                    continue
+                while tried[a] < len(ends[a]) and not (
+                        self.room[a][ends[a][tried[a]]]
+                        and distance.get(ends[a][tried[a]]) == distance[a] + 1):
+                    tried[a] += 1
+                if tried[a] < len(ends[a]):
+                    path.append(ends[a][tried[a]])
+                else:
+                    distance[a] = -1             # a dead end
+                    path.pop()
+        return distance
 
 
 def content_blocks(blocks: list[Block]) -> list[Block]:
     """The blocks that the minimum cut leaves on the side of content."""
-    costs = [block_cost(b) for b in blocks]
+    usual = usual_length(blocks)
+    costs = [block_cost(b, usual) for b in blocks]
     inside: dict[int, list[int]] = {}
     for i, block in enumerate(blocks, start=2):
         for number in block.named:
             inside.setdefault(number, []).append(i)
     # Elements around the same blocks are one wrapper and cost once.
-    wrappers = set(map(tuple, inside.values()))
+    # A name around the whole page says nothing.
+    wrappers = {tuple(members): NAME_COST for members in inside.values()
+                if len(members) < len(blocks)}
+    # Comments and footers are out, unless the page has no content beside them.
+    if any(c > 0 and not (b.named and b.named[0] < 0) for b, c in zip(blocks, costs)):
+        wrappers |= {tuple(members): NEVER for number, members in inside.items() if number < 0}
     if all(c <= 0 for c in costs) or (all(c > 0 for c in costs) and not wrappers):
         return blocks if costs and costs[0] > 0 else []
     network = Network(len(blocks) + len(wrappers))
     for wrapper, members in enumerate(sorted(wrappers), start=len(blocks) + 2):
-        network.connect(wrapper, 1, NAME_COST)
+        network.connect(wrapper, 1, wrappers[members])
         for i in members:
             # More than a name costs, so no cut goes through here.
-            network.connect(i, wrapper, NAME_COST + 1)
+            network.connect(i, wrapper, NEVER + 1)
     last_child: dict[int, int] = {}
     for i, (block, cost) in enumerate(zip(blocks, costs), start=2):
         if cost > 0:

@@ -21,11 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 ROUNDS = 8
+PART = 128             # characters of a long value that are permuted at once
 FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 
 # One alternative per kind.  What matches is checked again before it is replaced.
 KINDS = {
-    "email": r"[A-Za-z0-9][A-Za-z0-9._%+-]*@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
+    "email": r"(?<![A-Za-z0-9])[A-Za-z0-9][A-Za-z0-9._%+-]*+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.[A-Za-z]{2,}",
     "secret": r"(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?:[a-f0-9]{32,}|[A-F0-9]{32,})(?![A-Za-z0-9])",
     "iban": r"(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     "ip": r"(?<!\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
@@ -48,9 +49,12 @@ IBAN_LENGTHS = {country: int(length) for length, countries in (item.split(":") f
     "29:BR,EG,PS,QA,UA 30:JO,KW,MU,YE 31:MT,SC 32:LC 33:RU").split())
     for country in countries.split(",")}
 
-# Days after the first whose number can't be a month, so that 25/12 is read one way only.
-LATE_DAYS = [n for n in range((LAST_DAY - FIRST_DAY).days + 1)
-             if (FIRST_DAY + timedelta(n)).day > 12]
+# Days after the first, apart by whether the number of the day can't be a month.  Each
+# part is permuted by itself, so that a pseudonym of 25/12 is read day first again.
+DAYS = [[n for n in range((LAST_DAY - FIRST_DAY).days + 1)
+         if ((FIRST_DAY + timedelta(n)).day > 12) == late] for late in (False, True)]
+# Country codes of one and two digits; all others have three.
+SHORT_CODES = re.compile("[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]")
 
 
 class Feistel:
@@ -108,6 +112,8 @@ class Pseudonyms:
     def _characters(self, text: str, kind: str) -> str:
         """Letters become letters of the same case, digits digits; the rest and
         the length stay."""
+        if len(text) > PART:
+            return "".join(self._characters(text[i:i + PART], kind) for i in range(0, len(text), PART))
         groups = {"0": "0123456789", "a": "abcdefghijklmnopqrstuvwxyz",
                   "A": "ABCDEFGHIJKLMNOPQRSTUVWXYZ"}
         sets = [next((g for g in groups.values() if c in g), None) for c in text]
@@ -136,13 +142,17 @@ class Pseudonyms:
         return f"{self._swap(int(digits), 10 ** len(digits), f'{kind}{len(digits)}'):0{len(digits)}}"
 
     def email(self, text: str) -> str:
-        name, _, host = text.rpartition("@")
+        # Addresses that differ in case only are one address.
+        name, _, host = text.lower().rpartition("@")
         domain, _, top = host.rpartition(".")
-        return f"{self._characters(name, 'name')}@{self._characters(domain, 'domain')}.{top}"
+        new = f"{self._characters(name, 'name')}@{self._characters(domain, 'domain')}.{top}"
+        return "".join(c.upper() if old.isupper() else c for c, old in zip(new, text))
 
     def secret(self, text: str) -> str:
-        value = self._swap(int(text, 16), 16 ** len(text), f"hex{len(text)}")
-        return f"{value:0{len(text)}{'X' if text.isupper() else 'x'}}"
+        parts = [text[i:i + PART] for i in range(0, len(text), PART)]
+        new = "".join(f"{self._swap(int(p, 16), 16 ** len(p), f'hex{len(p)}'):0{len(p)}x}"
+                      for p in parts)
+        return new.upper() if text.isupper() else new
 
     def iban(self, text: str) -> str | None:
         plain = text.replace(" ", "")
@@ -171,14 +181,11 @@ class Pseudonyms:
             return None
         if not FIRST_DAY <= day <= LAST_DAY:
             return None
-        if day_first:
-            # The pseudonym must be read day first again.
-            place = bisect_left(LATE_DAYS, (day - FIRST_DAY).days)
-            day = FIRST_DAY + timedelta(LATE_DAYS[self._swap(place, len(LATE_DAYS), "late date")])
-            return day.strftime("%d/%m/%Y")
-        days = (LAST_DAY - FIRST_DAY).days + 1
-        day = FIRST_DAY + timedelta(self._swap((day - FIRST_DAY).days, days, "date"))
-        return day.strftime("%Y-%m-%d" if "-" in text else "%d.%m.%Y" if "." in text else "%m/%d/%Y")
+        days = DAYS[day.day > 12]
+        place = bisect_left(days, (day - FIRST_DAY).days)
+        day = FIRST_DAY + timedelta(days[self._swap(place, len(days), f"date{len(days)}")])
+        return day.strftime("%Y-%m-%d" if "-" in text else "%d.%m.%Y" if "." in text
+                            else "%d/%m/%Y" if day_first else "%m/%d/%Y")
 
     def ssn(self, text: str) -> str | None:
         if text[:3] in ("000", "666") or text[0] == "9" or text[4:6] == "00" or text[7:] == "0000":
@@ -200,9 +207,12 @@ class Pseudonyms:
     def phone(self, text: str) -> str | None:
         if not 8 <= sum(c.isdigit() for c in text) <= 15:
             return None
-        # The country code stays.
-        code = re.match(r"\+\d{1,3}(?=[ .(-])|\+\d\d|", text)[0]
-        return code + self._digits(text[len(code):], lambda d: self._number(d, "phone"))
+        def change(digits: str) -> str:
+            # The country code stays, and is found in any notation.
+            short = SHORT_CODES.match(digits)
+            code = 0 if text[0] != "+" else short.end() if short else 3
+            return digits[:code] + self._number(digits[code:], "phone")
+        return self._digits(text, change)
 
     def _readings(self, kind: str, text: str) -> Iterator[str]:
         """What a match may hold from its start on: an IBAN of its country's

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,12 +21,15 @@ from wxbars.llm.suffix_dedup import remove_repeated_passages
 from wxbars.llm.topk_search import top_k_search
 from wxbars.llm.url_filter import filter_urls
 
-# The key of the pseudonyms; set it to a secret, and keep it to undo them.
+# The key of the pseudonyms; set it to a secret, and keep it to undo them.  A session
+# without one gets a random key, which stays in its settings.
 KEY_SETTING = "spark.wxbars.pseudonym.key"
 
 
 def pseudonym_key(spark: SparkSession) -> bytes:
-    return spark.conf.get(KEY_SETTING, "not a secret").encode()
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(16))
+    return spark.conf.get(KEY_SETTING).encode()
 
 
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:

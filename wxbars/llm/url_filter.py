@@ -8,7 +8,7 @@ ones occur together.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
 import ahocorasick
@@ -16,20 +16,21 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# One of these words is enough to reject a url.  They may touch other letters
-# on one side ("bigcasino.example"), not on both.
+# One of these words is enough to reject a url.  A star marks words that no harmless
+# word or name holds; they may touch other letters on one side ("bigcasino.example").
 STRICT_TERMS = (
-    "blackjack", "bukkake", "camgirl", "casino", "escorts", "hentai", "hookup",
-    "milf", "phishing", "porn", "porno", "roulette", "viagra", "warez", "xxx",
+    "blackjack*", "bukkake*", "camgirl*", "casino*", "escorts", "hentai*", "hookup",
+    "milf", "phishing", "porn", "porno", "pornhub*", "roulette", "viagra*", "warez*", "xxx",
 )
 
-# These words are common in harmless urls, so several different ones must
+# Words that harmless urls hold too, with their weights.  Several different ones must
 # occur, each as a word of its own.
-SOFT_TERMS = (
-    "adult", "bet", "betting", "bonus", "cams", "cheap", "crack", "dating",
-    "erotic", "gambling", "hot", "keygen", "loan", "lottery", "nude", "payday",
-    "pills", "poker", "sex", "sexy", "slots", "torrent", "webcam", "win",
-)
+SOFT_TERMS = {
+    "adult": 1, "bet": 1, "bonus": 1, "cheap": 1, "crack": 1, "dating": 1, "hot": 1, "loan": 1,
+    "lottery": 1, "win": 1,
+    "betting": 2, "cams": 2, "erotic": 2, "gambling": 2, "keygen": 2, "nude": 2, "payday": 2,
+    "pills": 2, "poker": 2, "sex": 2, "sexy": 2, "slots": 2, "torrent": 2, "webcam": 2,
+}
 
 # Rules of the web crawl: (verdict, host followed by the start of the path).
 CRAWL_RULES = (
@@ -39,36 +40,40 @@ CRAWL_RULES = (
     ("allow", "org/fr/"),
 )
 
-SOFT_LIMIT = 2
+SOFT_LIMIT = 3
 
 
-def build_automaton(strict: Sequence[str], soft: Sequence[str]) -> ahocorasick.Automaton:
-    """Automaton whose values are (term, is strict); empty without terms."""
+def build_automaton(strict: Sequence[str], soft: Mapping[str, int]) -> ahocorasick.Automaton:
+    """Automaton whose values are (term, weight, may touch letters); strict terms have
+    no weight.  It is empty without terms."""
     automaton = ahocorasick.Automaton()
-    for term in soft:
-        automaton.add_word(term.lower(), (term.lower(), False))
+    for term, weight in soft.items():
+        automaton.add_word(term.lower(), (term.lower(), weight, False))
     for term in strict:
-        automaton.add_word(term.lower(), (term.lower(), True))
+        plain = term.lower().rstrip("*")
+        automaton.add_word(plain, (plain, None, plain != term.lower()))
     if len(automaton):
         automaton.make_automaton()
     return automaton
 
 
 def is_flagged(url: str, automaton: ahocorasick.Automaton, soft_limit: int) -> bool:
-    """Whether the url holds a strict term or `soft_limit` different soft ones."""
+    """Whether the url holds a strict term, or several different soft ones whose
+    weights reach `soft_limit`."""
     if not len(automaton):
         return False
     text = unquote(url).lower()
-    soft = set()
-    for end, (term, strict) in automaton.iter(text):
+    soft: dict[str, int] = {}
+    for end, (term, weight, touches) in automaton.iter(text):
         start = end - len(term) + 1
         free_left = start == 0 or not text[start - 1].isalnum()
         free_right = end + 1 == len(text) or not text[end + 1].isalnum()
-        if strict and (free_left or free_right):
+        whole = free_left and free_right
+        if weight is None and (whole or (touches and (free_left or free_right))):
             return True
-        if not strict and free_left and free_right:
-            soft.add(term)
-            if len(soft) >= soft_limit:
+        if weight is not None and whole:
+            soft[term] = weight
+            if len(soft) > 1 and sum(soft.values()) >= soft_limit:
                 return True
     return False
 
@@ -109,7 +114,7 @@ def with_url_parts(pages: DataFrame, url_col: str = "url") -> DataFrame:
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[tuple[str, str]] = CRAWL_RULES,
-                strict: Sequence[str] = STRICT_TERMS, soft: Sequence[str] = SOFT_TERMS,
+                strict: Sequence[str] = STRICT_TERMS, soft: Mapping[str, int] = SOFT_TERMS,
                 soft_limit: int = SOFT_LIMIT, id_col: str = "page_id",
                 url_col: str = "url") -> DataFrame:
     """Judge every url: (id, host, path, rule, verdict), one row per input row.
