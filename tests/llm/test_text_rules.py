@@ -55,6 +55,22 @@ def test_clean_lines_with_marks_are_kept(spark):
         "\n".join([PROSE, *clean]), listed]
 
 
+def test_verse_and_speech_without_punctuation_are_kept(spark):
+    # Made up for the test.
+    verse = ["The rain has gone to sleep in the hills", "and all the roads are full of light",
+             "a bird comes back to the old stone wall", "it has no song but the wind in its wings",
+             "we sat by the door until it was dark", "and none of us said what we came to say",
+             "the lamp was out and the bread was cold", "so I took my coat and the long way home"]
+    speech = ["so yeah um I was at the shop", "and he said to me you can not park here",
+              "right but there is no sign at all", "no there is one it is just behind the tree",
+              "oh well I did not see it did I", "and what did you do then",
+              "I got in the car and drove off", "ha you did not even buy the milk",
+              "no and now we have none for tea"]
+    texts = ["\n".join(verse), "\n".join(speech)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    assert [r.text for r in keep_quality(frame).orderBy("doc_id").collect()] == texts
+
+
 def test_menus_without_separators_are_removed(spark):
     names = [f"{a}{b}" for a in ("Home", "News", "Sport", "Shop", "Help", "Jobs", "Maps", "Cars")
              for b in ("land", "page", "list", "room", "line", "desk", "care", "zone")]

@@ -40,8 +40,10 @@ CODE_LINE = (rf"^(?!.*([{SYMBOLS}])\1\1).*(?:"
              r"[{};][\x20\t\r]*$|\s(?:=|[-+=!<>]=|&&|\|\||[-=]>)\s|(?<!\S)#(?:include|define|!))")
 
 # A bare line has no punctuation of sentences or code, and no mark or number of
-# a list before it.  Possessive repeats keep long menus off the stack.
-BARE_LINE = (r"[\x20\t\r]*+(?![-*+#>•·–]|\d)"
+# a list before it.  Verse and speech may lack punctuation too, but are full of little
+# words.  Possessive repeats keep long menus off the stack.
+LITTLE_WORDS = f"(?:[^\\n]{{0,{MAX_MENU_LINE}}}?" r"(?<!\S)\p{Ll}{1,3}(?!\S)){2}"
+BARE_LINE = (rf"[\x20\t\r]*+(?![-*+#>•·–]|\d|{LITTLE_WORDS})"
              r"[^\n.,;:!?…\"”»。、，！？：；؟،।=(){}\[\]<>]" f"{{1,{MAX_MENU_LINE}}}+" r"(?:\n\s*+|\z)")
 TITLE_LINE = (r"[\x20\t]*+(?:\p{Lu}\p{Ll}*+(?:[\x20\t\r]++|(?=\n|\z)))" f"{{{MIN_TITLE_WORDS},}}+"
               r"(?:\n|\z)")
