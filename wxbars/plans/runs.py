@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from wxbars.operators import (drift, grids, price_bars, price_map, profile, splits, timeseries,
                               validate)
-from wxbars.plans import backtests, boosting_jobs, features, jobs, linear_jobs, reports, stores
+from wxbars.plans import (backtests, boosting_jobs, features, jobs, linear_jobs, model_jobs,
+                          reports, stores)
 from wxbars.session import materialize, work_path
 from wxbars.sources import grib, grid_files, tables
 
@@ -371,6 +372,23 @@ def score_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
                       f"{out_dir}/scored")
 
 
+def boost_training_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Per market, training and held-out error of the preset model after every tree."""
+    return model_jobs.boost_training_curve(feature_rows(spark, folder))
+
+
+def random_forest_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a random forest, its held-out predictions and errors; returns the predictions."""
+    return model_jobs.random_forest_job(spark, feature_rows(spark, folder),
+                                        work_path(spark, "random-forest"))[0]
+
+
+def model_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Rank all price models by their error on the same held-out rows."""
+    return model_jobs.model_comparison(spark, feature_rows(spark, folder),
+                                       work_path(spark, "model-comparison"))
+
+
 # Stored bars --------------------------------------------------------------
 
 UPSERT_CUTOFF = "2025-07-01 00:00:00"
