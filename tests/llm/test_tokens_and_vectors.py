@@ -11,7 +11,9 @@ from tokenizers import Tokenizer
 
 from wxbars.llm.packing import pack_documents
 from wxbars.llm.piece_coding import decode_pieces, encode_pieces
-from wxbars.llm.quality_model import QualityModel, fit_quality, score_quality
+from wxbars.llm.quality_model import (
+    DIMENSIONS, ROW_BITS, QualityModel, WordVectors, fit_quality, hashes, learn_vectors,
+    random_vectors, score_quality, table_rows)
 from wxbars.llm.topk_search import search_block, top_k_search
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -104,4 +106,30 @@ def test_quality_scores_part_prose_from_shouting(spark):
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([1, 1], 1.0)])
 def test_quality_without_both_labels_is_their_share(labels, score):
-    assert QualityModel(["a b"] * len(labels), labels).scores(["x", ""]).tolist() == [score] * 2
+    vectors = WordVectors(np.zeros((2 ** ROW_BITS, DIMENSIONS)))
+    model = QualityModel(vectors, vectors.pooled(["a b"] * len(labels)), labels)
+    assert model.scores(["x", ""]).tolist() == [score] * 2
+
+
+def test_word_vectors_count_the_neighbours_in_all_texts(spark):
+    rng = np.random.default_rng(2)
+    texts = [" ".join(rng.choice(["ox", "hen", "Sow", "kid", "ram!"], n)) for n in (0, 1, 2, 40, 90)]
+    expected = np.zeros((2 ** ROW_BITS, DIMENSIONS))
+    for words in map(str.split, texts):
+        for i, word in enumerate(words):
+            near = words[max(i - 2, 0):i] + words[i + 1:i + 3]
+            expected[table_rows(hashes([word]))] += random_vectors(near).sum(axis=0)
+    frame = spark.createDataFrame([(t,) for t in [None, *texts]], "text string").repartition(3)
+    assert np.allclose(learn_vectors(frame).context, WordVectors(expected).context)
+    assert not learn_vectors(frame.where("false")).context.any()
+
+
+def test_quality_handles_empty_tables_and_repeated_rows(spark):
+    docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (3, None), (None, "c")],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 1), (1, 0), (3, None), (None, 1)], "doc_id long, quality int")
+    scored = score_quality(docs, fit_quality(docs, labels)).collect()
+    assert [r.score for r in scored] == [0.0] * 4
+    none = fit_quality(docs.where("false"), labels.where("false"))
+    assert score_quality(docs.where("false"), none).count() == 0
+    assert {r.score for r in score_quality(docs, none).collect()} == {0.5}

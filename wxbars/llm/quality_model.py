@@ -1,33 +1,37 @@
 """Text quality scores from random-indexing word vectors and a small network.
 
-Every word has a sparse random vector.  A word's context vector is the sum of
-those of its neighbours in a sample of labelled texts, so words that are used
-alike get similar vectors.  A document is the mean of its words' vectors, and of
-the vectors of their shapes, which also stand in for words that the sample
-lacks.  A two-layer network turns that into a probability, whose temperature is
+Every word has a sparse random vector, which follows from its hash.  A word's context
+vector is the sum of those of its neighbours in all documents, so words that are used
+alike get similar vectors.  The sums are kept in a table of fixed size, whose rows are
+chosen by hash: every word has one, and two words seldom share theirs.  So the table
+fits every executor, however many words a corpus has.
+
+A document is the mean of its words' context vectors and of the random vectors of
+their shapes.  A two-layer network turns that into a probability, whose temperature is
 set on labelled texts that it was not trained on.
 """
 
 from __future__ import annotations
 
-import zlib
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-FIT_ROWS = 4_000           # labelled texts that the model is fitted on, at most
-VOCABULARY = 30_000
-DIMENSIONS = 64
+FIT_ROWS = 4_000           # labelled texts that the network is fitted on, at most
+ROW_BITS = 17              # the table of context vectors has 2 ** ROW_BITS rows
+DIMENSION_BITS = 6
+DIMENSIONS = 2 ** DIMENSION_BITS
 SPIKES = 4                 # entries of a random vector that are not zero
 NEIGHBOURS = 2             # words on either side that count as context
 HIDDEN = 32
 STEPS, RATE, DECAY = 400, 0.01, 1e-3
 THRESHOLD = 0.7
 CACHED_WORDS = 500_000
+TEXTS_AT_ONCE = 256
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 
@@ -40,67 +44,115 @@ def shape(word: str) -> str:
     return f"{case}{kind(word[0])}{kind(word[-1])}{min(len(word), 12) // 4}"
 
 
+def hashes(words: list[str]) -> np.ndarray:
+    return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+def table_rows(hashed: np.ndarray) -> np.ndarray:
+    """The row of the context table that each word has."""
+    return (hashed & np.uint64(2 ** ROW_BITS - 1)).astype(np.int64)
+
+
+def spikes(hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places and signs (+1, -1) of the entries of each word's random vector."""
+    width = DIMENSION_BITS + 1
+    parts = np.stack([hashed >> np.uint64(ROW_BITS + width * k) for k in range(SPIKES)], axis=1)
+    places = (parts & np.uint64(DIMENSIONS - 1)).astype(np.int64)
+    signs = (parts >> np.uint64(DIMENSION_BITS) & np.uint64(1)).astype(np.int32) * 2 - 1
+    return places, signs
+
+
 def random_vectors(names: list[str]) -> np.ndarray:
-    """A sparse vector of +1 and -1 for each name, the same in every run."""
+    """The whole random vector of each name."""
     vectors = np.zeros((len(names), DIMENSIONS), np.float32)
-    for vector, name in zip(vectors, names):
-        rng = np.random.default_rng(zlib.crc32(name.encode()))
-        vector[rng.choice(DIMENSIONS, SPIKES, replace=False)] = rng.choice((-1, 1), SPIKES)
+    places, signs = spikes(hashes(names))
+    np.add.at(vectors, (np.arange(len(names))[:, None], places), signs)
     return vectors
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
+def context_sums(parts: Iterator[list[str]]) -> np.ndarray:
+    """The context table of some texts: sums of whole numbers, whatever their order."""
+    total = np.zeros(2 ** ROW_BITS * DIMENSIONS, np.int32)
+    numbers: dict[str, int] = {}
+    hashed = np.zeros(0, np.uint64)
+    for texts in parts:
+        if len(numbers) > CACHED_WORDS:
+            numbers, hashed = {}, hashed[:0]
+        split = [t.split() for t in texts]
+        new = [w for w in set().union(*split) if w not in numbers]
+        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
+        hashed = np.concatenate([hashed, hashes(new)])
+        starts, (places, signs) = table_rows(hashed) * DIMENSIONS, spikes(hashed)
+        for words in split:
+            code = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+            for step in range(1, NEIGHBOURS + 1):
+                left, right = code[:-step], code[step:]
+                for own, other in ((left, right), (right, left)):
+                    np.add.at(total, (starts[own][:, None] + places[other]).ravel(),
+                              signs[other].ravel())
+    return total.reshape(-1, DIMENSIONS)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
+            found = batch.column("text").slice(start, TEXTS_AT_ONCE).to_pylist()
+            yield [t or "" for t in found]
+
+
+def learn_vectors(docs: DataFrame, text_col: str = "text") -> WordVectors:
+    """Context vectors from every text of `docs`.
+
+    Each task adds up a table of its own, and Spark adds the tables row by row.
+    """
+    names = [f"c{i}" for i in range(DIMENSIONS)]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = context_sums(_texts(batches))
+        used = np.flatnonzero(table.any(axis=1))
+        for start in range(0, len(used), 8192):
+            rows = used[start:start + 8192]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(rows), *map(pa.array, np.ascontiguousarray(table[rows].T))],
+                names=["row", *names])
+
+    sums = (docs.select(F.col(text_col).alias("text"))
+            .mapInArrow(run, "row long, " + ", ".join(f"{n} int" for n in names))
+            .groupBy("row").agg(*[F.sum(n).alias(n) for n in names])).toArrow()
+    table = np.zeros((2 ** ROW_BITS, DIMENSIONS), np.float32)
+    if sums.num_rows:
+        rows = sums.column("row").to_numpy()
+        for i, name in enumerate(names):
+            table[rows, i] = sums.column(name).to_numpy()
+    return WordVectors(table)
 
 
 class WordVectors:
-    """Context vectors of the words and shapes of a sample of texts."""
-
-    def __init__(self, texts: list[str]):
-        counts: Counter[str] = Counter()
-        for t in texts:
-            counts.update(t.split())
-        self.words = [w for w, _ in counts.most_common(VOCABULARY)]
-        names = self.words + sorted({f"<{shape(w)}>" for w in counts})
-        self.number = {name: i for i, name in enumerate(names)}
-        spikes = random_vectors(names)
-        places = np.argsort(-np.abs(spikes), axis=1, kind="stable")[:, :SPIKES]
-        signs = np.take_along_axis(spikes, places, 1)
-        # Number of each distinct word, or -1, and of its shape.
-        known = np.array([(self.number.get(w, -1), self.number[f"<{shape(w)}>"]) for w in counts],
-                         np.int64).reshape(-1, 2)
-        place = {w: i for i, w in enumerate(counts)}
-        read = [np.fromiter(map(place.__getitem__, t.split()), np.int64) for t in texts]
-        total = np.zeros(len(names) * DIMENSIONS)
-        codes = known[np.concatenate(read)] if read else known
-        text = np.repeat(np.arange(len(read)), [len(r) for r in read])
-        for step in range(1, NEIGHBOURS + 1):
-            near = text[step:] == text[:-step]
-            left, right = codes[:-step][near], codes[step:][near]
-            for own, other in ((left, right), (right, left)):
-                # Rare words and shapes are seen through the shapes around them.
-                seen = np.where(other[:, 0] >= 0, other[:, 0], other[:, 1])
-                for column in own.T:
-                    used = column >= 0
-                    for at, sign in zip(places[seen[used]].T, signs[seen[used]].T):
-                        total += np.bincount(column[used] * DIMENSIONS + at, sign, len(total))
-        self.context = _unit(total.reshape(-1, DIMENSIONS)).astype(np.float32)
-        self.spikes = spikes
+    """Vectors of documents, from a table of context sums.  Words that no learned text
+    holds count by their shape alone."""
+
+    def __init__(self, sums: np.ndarray):
+        lengths = np.linalg.norm(sums, axis=1, keepdims=True)
+        self.context = sums / np.maximum(lengths, 1e-9)
         self.again = random_vectors(["<again>"])[0]
         self.clear()
 
     def clear(self) -> None:
+        """Forget the words read so far, which only saves time."""
         self.codes: dict[str, int] = {}
         self.rows = np.zeros((0, 2), np.int64)
+        self.forms: dict[str, int] = {}
+        self.form_vectors = np.zeros((0, DIMENSIONS), np.float32)
 
     def _learn(self, words: set[str]) -> None:
         new = [w for w in words if w not in self.codes]
-        rows = np.empty((len(new), 2), np.int64)
-        for row, word in zip(rows, new):
-            form = self.number.get(f"<{shape(word)}>", 0)
-            row[:] = self.number.get(word, form), form
+        shapes = [shape(w) for w in new]
+        unseen = sorted(set(shapes) - self.forms.keys())
+        self.forms.update(zip(unseen, range(len(self.forms), len(self.forms) + len(unseen))))
+        self.form_vectors = np.concatenate([self.form_vectors, random_vectors(unseen)])
         self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-        self.rows = np.concatenate([self.rows, rows])
+        forms = np.fromiter(map(self.forms.__getitem__, shapes), np.int64, len(new))
+        self.rows = np.concatenate([self.rows, np.stack([table_rows(hashes(new)), forms], axis=1)])
 
     def pooled(self, texts: list[str]) -> np.ndarray:
         """One row per text: mean context vector, and mean random vector of the
@@ -117,21 +169,20 @@ class WordVectors:
             word, form = self.rows[codes].T
             row[:DIMENSIONS] = self.context[word].mean(axis=0)
             again = (codes[1:] == codes[:-1]).sum() / len(words)
-            row[DIMENSIONS:] = self.spikes[form].mean(axis=0) + 2 * again * self.again
+            row[DIMENSIONS:] = self.form_vectors[form].mean(axis=0) + 2 * again * self.again
         return out
 
 
 class QualityModel:
-    """Two-layer network on pooled vectors.  Without texts of both labels every
-    score is the share of the label 1, or a half without any."""
+    """Two-layer network on pooled vectors, one row of `x` per label.  Without both
+    labels every score is the share of the label 1, or a half without any."""
 
-    def __init__(self, texts: list[str], labels: list[int]):
-        self.vectors = WordVectors(texts)
+    def __init__(self, vectors: WordVectors, x: np.ndarray, labels: list[int]):
+        self.vectors = vectors
         y = np.array(labels, np.float64)
         self.constant = None if 0 < y.sum() < len(y) else float(y.mean()) if len(y) else 0.5
         if self.constant is not None:
             return
-        x = np.concatenate([self.vectors.pooled(texts[i:i + 256]) for i in range(0, len(texts), 256)])
         self.mean, self.scale = x.mean(axis=0), x.std(axis=0) + 1e-3
         x = (x - self.mean) / self.scale
         check = np.arange(len(y)) % 5 == 4
@@ -180,19 +231,34 @@ def is_held_out(doc_id: Column) -> Column:
 
 
 def fit_quality(docs: DataFrame, labels: DataFrame, fit_rows: int = FIT_ROWS) -> QualityModel:
-    """Fit on at most `fit_rows` labelled texts outside the held-out fold.
+    """Learn word vectors from all of `docs`, and the network from at most `fit_rows`
+    labelled ones outside the held-out fold.
 
-    The sample is the same in every run.  Conflicting labels of a document count
-    as 0, and labels other than 0 and 1 are left out.
+    The sample is the same in every run, and only its vectors leave the executors.
+    Conflicting labels of a document count as 0, and labels other than 0 and 1 are left
+    out.
     """
     usable = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()
                           & ~is_held_out(F.col("doc_id")))
-    chosen = (usable.groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    chosen = (usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_rows))
+    vectors = learn_vectors(docs)
+    shared = docs.sparkSession.sparkContext.broadcast(vectors)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                x = np.concatenate([shared.value.pooled(texts) for texts in _texts([batch])])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column("place"), batch.column("quality"),
+                     pa.array(list(x), pa.list_(pa.float32()))], names=["place", "quality", "x"])
+
     rows = (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-            .select("doc_id", "quality", F.coalesce("text", F.lit("")).alias("text")).collect())
-    rows = sorted(rows, key=lambda r: (zlib.crc32(str(r["doc_id"]).encode()), r["text"]))[:fit_rows]
-    return QualityModel([r["text"] for r in rows], [r["quality"] for r in rows])
+            .select(F.xxhash64("doc_id").alias("place"), "quality", "text")
+            .mapInArrow(run, "place long, quality int, x array<float>").collect())
+    rows = sorted(rows, key=lambda r: (r["place"], r["x"]))[:fit_rows]
+    x = np.array([r["x"] for r in rows], np.float64).reshape(-1, 2 * DIMENSIONS)
+    return QualityModel(vectors, x, [r["quality"] for r in rows])
 
 
 def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRESHOLD,
@@ -207,11 +273,10 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, 256):
-                part = batch.slice(start, 256)
-                scores = shared.value.scores([t or "" for t in part.column("text").to_pylist()])
+            if batch.num_rows:
+                scores = np.concatenate([shared.value.scores(texts) for texts in _texts([batch])])
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(scores, pa.float64())], names=["id", "score"])
+                    [batch.column("id"), pa.array(scores, pa.float64())], names=["id", "score"])
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.mapInArrow(run, f"id {kind}, score double").select(
