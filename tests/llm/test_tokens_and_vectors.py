@@ -5,6 +5,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -13,7 +14,7 @@ from wxbars.llm.packing import pack_documents
 from wxbars.llm.piece_coding import decode_pieces, encode_pieces
 from wxbars.llm.quality_model import (
     DIMENSIONS, ROW_BITS, QualityModel, WordVectors, fit_quality, hashes, learn_vectors,
-    random_vectors, score_quality, table_rows)
+    random_vectors, score_quality, split_words, table_rows)
 from wxbars.llm.topk_search import search_block, top_k_search
 
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -107,8 +108,8 @@ def test_quality_scores_part_prose_from_shouting(spark):
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([1, 1], 1.0)])
 def test_quality_without_both_labels_is_their_share(labels, score):
     vectors = WordVectors(np.zeros((2 ** ROW_BITS, DIMENSIONS)))
-    model = QualityModel(vectors, vectors.pooled(["a b"] * len(labels)), labels)
-    assert model.scores(["x", ""]).tolist() == [score] * 2
+    model = QualityModel(vectors, vectors.pooled(pa.array(["a b"] * len(labels), pa.string())), labels)
+    assert model.scores(pa.array(["x", ""])).tolist() == [score] * 2
 
 
 def test_word_vectors_count_the_neighbours_in_all_texts(spark):
@@ -124,6 +125,13 @@ def test_word_vectors_count_the_neighbours_in_all_texts(spark):
     assert not learn_vectors(frame.where("false")).context.any()
 
 
+def test_texts_split_at_white_space():
+    texts = ["", None, " \t\n", " b\u00a0a \x0b\x0cb\r\n", "\n a\x0b"]
+    words, codes, lengths = split_words(pa.array(texts))
+    assert [words[c] for c in codes] == ["b\u00a0a", "b", "a"]
+    assert lengths.tolist() == [0, 0, 0, 2, 1]
+
+
 def test_quality_handles_empty_tables_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (3, None), (None, "c")],
                                  "doc_id long, text string")

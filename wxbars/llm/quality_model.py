@@ -14,9 +14,11 @@ set on labelled texts that it was not trained on.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -30,11 +32,12 @@ NEIGHBOURS = 2             # words on either side that count as context
 HIDDEN = 32
 STEPS, RATE, DECAY = 400, 0.01, 1e-3
 THRESHOLD = 0.7
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 TEXTS_AT_ONCE = 256
 FOLDS, HELD_OUT_FOLD = 4, 2
 
 
+@lru_cache(CACHED_WORDS)
 def shape(word: str) -> str:
     """How a word is written: its case, its first and last character's kind."""
     def kind(c: str) -> str:
@@ -70,34 +73,46 @@ def random_vectors(names: list[str]) -> np.ndarray:
     return vectors
 
 
-def context_sums(parts: Iterator[list[str]]) -> np.ndarray:
+def split_words(texts: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The distinct words of some texts, parted by ASCII white space, the number of each
+    word in turn, and how many words each text has.  Arrow numbers them, so only distinct words become Python objects."""
+    trimmed = pc.ascii_trim_whitespace(texts)
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
+    numbered = split.flatten().dictionary_encode()
+    lengths = pc.fill_null(pc.list_value_length(split), 0)
+    return (numbered.dictionary.to_pylist(), numbered.indices.to_numpy().astype(np.int64),
+            lengths.to_numpy(zero_copy_only=False))
+
+
+def context_sums(parts: Iterator[pa.Array]) -> np.ndarray:
     """The context table of some texts: sums of whole numbers, whatever their order."""
-    total = np.zeros(2 ** ROW_BITS * DIMENSIONS, np.int32)
-    numbers: dict[str, int] = {}
-    hashed = np.zeros(0, np.uint64)
+    total = np.zeros((2 ** ROW_BITS, DIMENSIONS), np.int32)
     for texts in parts:
-        if len(numbers) > CACHED_WORDS:
-            numbers, hashed = {}, hashed[:0]
-        split = [t.split() for t in texts]
-        new = [w for w in set().union(*split) if w not in numbers]
-        numbers.update(zip(new, range(len(numbers), len(numbers) + len(new))))
-        hashed = np.concatenate([hashed, hashes(new)])
-        starts, (places, signs) = table_rows(hashed) * DIMENSIONS, spikes(hashed)
-        for words in split:
-            code = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+        words, codes, lengths = split_words(texts)
+        if not words:
+            continue
+        # Places without a word part the texts, so that no window spans two of them.
+        spread = np.full(len(codes) + NEIGHBOURS * len(lengths), len(words))
+        spread[np.arange(len(codes)) + NEIGHBOURS * np.repeat(np.arange(len(lengths)), lengths)] = codes
+        hashed = hashes(words)
+        places, signs = (np.pad(x, ((0, 1), (0, 0))) for x in spikes(hashed))
+        rows, row = np.unique(table_rows(hashed), return_inverse=True)
+        own = np.append(row, len(rows))[spread] * DIMENSIONS
+        size = (len(rows) + 1) * DIMENSIONS
+        sums = np.zeros(size)
+        for at, sign in zip(places.T, signs.T.astype(float)):
+            at, sign = at[spread], sign[spread]
             for step in range(1, NEIGHBOURS + 1):
-                left, right = code[:-step], code[step:]
-                for own, other in ((left, right), (right, left)):
-                    np.add.at(total, (starts[own][:, None] + places[other]).ravel(),
-                              signs[other].ravel())
-    return total.reshape(-1, DIMENSIONS)
+                sums += np.bincount(own[:-step] + at[step:], sign[step:], size)
+                sums += np.bincount(own[step:] + at[:-step], sign[:-step], size)
+        total[rows] += sums.reshape(-1, DIMENSIONS)[:-1].astype(np.int32)
+    return total
 
 
-def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[str]]:
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     for batch in batches:
         for start in range(0, batch.num_rows, TEXTS_AT_ONCE):
-            found = batch.column("text").slice(start, TEXTS_AT_ONCE).to_pylist()
-            yield [t or "" for t in found]
+            yield batch.column("text").slice(start, TEXTS_AT_ONCE)
 
 
 def learn_vectors(docs: DataFrame, text_col: str = "text") -> WordVectors:
@@ -135,41 +150,25 @@ class WordVectors:
         lengths = np.linalg.norm(sums, axis=1, keepdims=True)
         self.context = sums / np.maximum(lengths, 1e-9)
         self.again = random_vectors(["<again>"])[0]
-        self.clear()
-
-    def clear(self) -> None:
-        """Forget the words read so far, which only saves time."""
-        self.codes: dict[str, int] = {}
-        self.rows = np.zeros((0, 2), np.int64)
-        self.forms: dict[str, int] = {}
-        self.form_vectors = np.zeros((0, DIMENSIONS), np.float32)
-
-    def _learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.codes]
-        shapes = [shape(w) for w in new]
-        unseen = sorted(set(shapes) - self.forms.keys())
-        self.forms.update(zip(unseen, range(len(self.forms), len(self.forms) + len(unseen))))
-        self.form_vectors = np.concatenate([self.form_vectors, random_vectors(unseen)])
-        self.codes.update(zip(new, range(len(self.codes), len(self.codes) + len(new))))
-        forms = np.fromiter(map(self.forms.__getitem__, shapes), np.int64, len(new))
-        self.rows = np.concatenate([self.rows, np.stack([table_rows(hashes(new)), forms], axis=1)])
-
-    def pooled(self, texts: list[str]) -> np.ndarray:
+
+    def pooled(self, texts: pa.Array) -> np.ndarray:
         """One row per text: mean context vector, and mean random vector of the
         shapes and of words that repeat the one before; zeros without words."""
-        if len(self.codes) > CACHED_WORDS:
-            self.clear()
-        split = [t.split() for t in texts]
-        self._learn(set().union(*split))
         out = np.zeros((len(texts), 2 * DIMENSIONS), np.float32)
-        for row, words in zip(out, split):
-            if not words:
-                continue
-            codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-            word, form = self.rows[codes].T
-            row[:DIMENSIONS] = self.context[word].mean(axis=0)
-            again = (codes[1:] == codes[:-1]).sum() / len(words)
-            row[DIMENSIONS:] = self.form_vectors[form].mean(axis=0) + 2 * again * self.again
+        words, codes, lengths = split_words(texts)
+        context = self.context[table_rows(hashes(words))]
+        shapes = [shape(w) for w in words]
+        forms = {form: i for i, form in enumerate(dict.fromkeys(shapes))}
+        form = np.fromiter(map(forms.__getitem__, shapes), np.int64, len(words))
+        form_vectors = random_vectors(list(forms))
+        for row, own in zip(out, np.split(codes, np.cumsum(lengths)[:-1])):
+            if len(own):
+                again = (own[1:] == own[:-1]).sum() / len(own)
+                distinct, count = np.unique(own, return_counts=True)
+                share = (count / len(own)).astype(np.float32)
+                row[:DIMENSIONS] = share @ context[distinct]
+                row[DIMENSIONS:] = (np.bincount(form[distinct], share, len(forms)) @ form_vectors
+                                    + 2 * again * self.again)
         return out
 
 
@@ -217,7 +216,7 @@ class QualityModel:
         w1, b1, w2, b2 = self.layers
         return np.tanh(x @ w1 + b1) @ w2 + b2[0]
 
-    def scores(self, texts: list[str]) -> np.ndarray:
+    def scores(self, texts: pa.Array) -> np.ndarray:
         if self.constant is not None:
             return np.full(len(texts), self.constant)
         x = (self.vectors.pooled(texts) - self.mean) / self.scale
@@ -267,7 +266,6 @@ def score_quality(docs: DataFrame, model: QualityModel, threshold: float = THRES
 
     Null texts are scored as empty ones.  Repeated rows get the same score.
     """
-    model.vectors.clear()
     shared = docs.sparkSession.sparkContext.broadcast(model)
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
