@@ -2,6 +2,7 @@
 
 import pytest
 
+from wxbars.operators import grids
 from wxbars.plans import features
 from wxbars.sources import tables
 from wxbars.streaming import jobs
@@ -34,3 +35,12 @@ def test_feature_stream_merges_small_files_at_once(spark, small, tmp_path):
     assert found.count() == features.build_feature_table(quotes, messages, catalog).count()
     assert _merges(tmp_path / "checkpoint" / "quotes") == 1
     assert _merges(tmp_path / "checkpoint" / "messages") == 1
+
+
+def test_weather_stream_merges_small_files_at_once(spark, small, tmp_path):
+    _, messages, catalog = small
+    found = jobs.stream_weather_reduce(
+        spark, _in_small_files(messages, tmp_path / "messages"), catalog,
+        str(tmp_path / "summaries"), str(tmp_path / "weather"), str(tmp_path / "checkpoint"))
+    assert found.count() == grids.reduce_weather_archive(messages, catalog).count()
+    assert _merges(tmp_path / "checkpoint") == 1
