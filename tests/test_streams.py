@@ -2,7 +2,7 @@
 
 import pytest
 
-from wxbars.operators import grids
+from wxbars.operators import grids, price_bars
 from wxbars.plans import features
 from wxbars.sources import tables
 from wxbars.streaming import jobs
@@ -44,3 +44,12 @@ def test_weather_stream_merges_small_files_at_once(spark, small, tmp_path):
         str(tmp_path / "summaries"), str(tmp_path / "weather"), str(tmp_path / "checkpoint"))
     assert found.count() == grids.reduce_weather_archive(messages, catalog).count()
     assert _merges(tmp_path / "checkpoint") == 1
+
+
+def test_price_stream_merges_small_files_at_once(spark, small, tmp_path):
+    quotes, _, _ = small
+    found = jobs.stream_price_upsert(
+        spark, _in_small_files(quotes, tmp_path / "quotes"), str(tmp_path / "bars"),
+        str(tmp_path / "quarantine"), str(tmp_path / "checkpoint"))
+    assert sorted(found.collect()) == sorted(price_bars.load_price_bars(quotes).collect())
+    assert _merges(tmp_path / "checkpoint") == 1
