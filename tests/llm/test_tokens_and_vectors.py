@@ -8,9 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from wxbars.llm.packing import pack_documents
+from wxbars.llm.packing import WordTokens, pack_documents
 from wxbars.llm.piece_coding import decode_pieces, encode_pieces
 from wxbars.llm.quality_model import (
     DIMENSIONS, ROW_BITS, QualityModel, WordVectors, fit_quality, hashes, learn_vectors,
@@ -141,3 +141,21 @@ def test_quality_handles_empty_tables_and_repeated_rows(spark):
     none = fit_quality(docs.where("false"), labels.where("false"))
     assert score_quality(docs.where("false"), none).count() == 0
     assert {r.score for r in score_quality(docs, none).collect()} == {0.5}
+
+
+def test_packing_encodes_a_word_once_whatever_mark_follows():
+    tokens = WordTokens(WORDS)
+    # Made up: marks in places where a text could be cut wrongly.
+    texts = ["Sea. Sea, Sea! sea.it's sea.'s ß.é,\u0301 x;\u0338 50%.", "a<|endoftext|>b.", "", "..."]
+    found = [ids.tolist() for ids in tokens.encode_texts(pa.array(texts))]
+    assert found == [tokens.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+    assert b"Sea" in tokens.codes and b"Sea." not in tokens.codes
+
+
+def test_packing_leaves_words_whole_where_the_tokenizer_does(tmp_path):
+    model = models.WordLevel({"?": 0, "sea.": 1, "sea": 2, ".": 3}, unk_token="?")
+    plain = Tokenizer(model)
+    plain.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    plain.save(str(tmp_path / "plain.json"))
+    tokens = WordTokens(str(tmp_path / "plain.json"))
+    assert [i.tolist() for i in tokens.encode_texts(pa.array(["sea. sea"]))] == [[1, 2]]

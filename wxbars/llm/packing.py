@@ -29,6 +29,8 @@ OPEN_WINDOWS = 16
 MERGED_PARTITIONS = 64     # partitions whose leftovers are merged together
 END_OF_TEXT = 2
 ROWS_AT_ONCE = 1024
+MARKS = ".,;:!?%#"
+MARK_AFTER_LETTER = rf"([A-Za-zÀ-ÖØ-öø-ÿ])([{MARKS}])"
 
 
 class WordTokens(WordCache):
@@ -38,9 +40,18 @@ class WordTokens(WordCache):
         super().__init__()
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
+        self.cuts_at_marks = all(self._pieces(f"a{m}") == self._pieces(f"a {m}") for m in MARKS)
+
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer cuts a text into before it looks for tokens."""
+        cut = self.tokenizer.pre_tokenizer
+        return [piece for piece, _ in cut.pre_tokenize_str(text)] if cut else [text]
 
     def encode_texts(self, texts: pa.Array) -> Iterator[np.ndarray]:
         """Ids of each text in turn."""
+        if self.cuts_at_marks:
+            # A word with a mark behind it is no new word then, so fewer need encoding.
+            texts = pc.replace_substring_regex(texts, MARK_AFTER_LETTER, r"\1 \2")
         words = pc.ascii_split_whitespace(texts)
         ids, counts = self.encode_flat(words.flatten())
         ends = np.r_[0, np.cumsum(counts)][np.r_[0, np.cumsum(words.value_lengths())]].tolist()
