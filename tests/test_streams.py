@@ -1,5 +1,7 @@
 """Streams take many small files in one merge."""
 
+import datetime as dt
+
 import pytest
 
 from wxbars.operators import grids, price_bars
@@ -8,9 +10,15 @@ from wxbars.sources import tables
 from wxbars.streaming import jobs
 
 
-def _in_small_files(df, folder, files=5):
-    df.repartition(files).write.parquet(str(folder))
-    assert len(list(folder.glob("*.parquet"))) == files
+DAYS, LOADED = 5, dt.datetime(2025, 2, 1)
+FEATURES = {"2 metre temperature": "temp_surface", "Temperature": "temp_500",
+            "Mean sea level pressure": "msl_surface", "Relative humidity": "humidity_700",
+            **grids.WIND_COMPONENT_COLUMNS}
+
+
+def _in_small_files(df, folder):
+    df.coalesce(1).write.option("maxRecordsPerFile", df.count() // DAYS).parquet(str(folder))
+    assert len(list(folder.glob("*.parquet"))) == DAYS
     return str(folder)
 
 
@@ -19,11 +27,19 @@ def _merges(checkpoint):
 
 
 @pytest.fixture(scope="module")
-def small(spark, data_dir):
-    """Quotes, messages and catalog of the smallest tables."""
-    folder = f"{data_dir}/sf0.001"
-    return (tables.price_quotes(spark, folder), tables.grid_messages(spark, folder),
-            tables.variable_catalog(spark, folder))
+def small(spark):
+    """Quotes, messages and catalog of one market with a price and a file a day."""
+    quotes = [{"market": "M", "feed_file": "M.csv", "line_no": day, "quote_date": f"1/{day}/2025",
+               "price": str(10 + day), "loaded_at": LOADED} for day in range(1, DAYS + 1)]
+    messages = [{"source_file": f"/g/M/{day}.grib", "message_no": number, "market": "M",
+                 "variable": variable, "level": 0, "level_type": "surface",
+                 "valid_time": dt.datetime(2025, 1, day, 12), "grid_rows": 1, "grid_cols": 1,
+                 "values": [float(day)], "ingested_at": LOADED}
+                for day in range(1, DAYS + 1) for number, variable in enumerate(FEATURES)]
+    catalog = [(v, f, i) for i, (v, f) in enumerate(FEATURES.items())]
+    return (spark.createDataFrame(quotes, tables.PRICE_QUOTES_SCHEMA),
+            spark.createDataFrame(messages, tables.GRID_MESSAGES_SCHEMA),
+            spark.createDataFrame(catalog, "variable string, feature string, position int"))
 
 
 def test_feature_stream_merges_small_files_at_once(spark, small, tmp_path):
@@ -32,7 +48,7 @@ def test_feature_stream_merges_small_files_at_once(spark, small, tmp_path):
         spark, _in_small_files(quotes, tmp_path / "quotes"),
         _in_small_files(messages, tmp_path / "messages"), catalog, str(tmp_path / "tables"),
         str(tmp_path / "checkpoint"))
-    assert found.count() == features.build_feature_table(quotes, messages, catalog).count()
+    assert found.count() == DAYS == features.build_feature_table(quotes, messages, catalog).count()
     assert _merges(tmp_path / "checkpoint" / "quotes") == 1
     assert _merges(tmp_path / "checkpoint" / "messages") == 1
 
@@ -42,7 +58,7 @@ def test_weather_stream_merges_small_files_at_once(spark, small, tmp_path):
     found = jobs.stream_weather_reduce(
         spark, _in_small_files(messages, tmp_path / "messages"), catalog,
         str(tmp_path / "summaries"), str(tmp_path / "weather"), str(tmp_path / "checkpoint"))
-    assert found.count() == grids.reduce_weather_archive(messages, catalog).count()
+    assert found.count() == DAYS == grids.reduce_weather_archive(messages, catalog).count()
     assert _merges(tmp_path / "checkpoint") == 1
 
 
