@@ -11,7 +11,7 @@ import sentencepiece
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wxbars.llm.packing import WordTokens, pack_documents
-from wxbars.llm.piece_coding import decode_pieces, encode_pieces
+from wxbars.llm.piece_coding import PieceModel, decode_pieces, encode_pieces
 from wxbars.llm.quality_model import (
     DIMENSIONS, ROW_BITS, QualityModel, WordVectors, fit_quality, hashes, learn_vectors,
     random_vectors, score_quality, split_words, table_rows)
@@ -60,6 +60,20 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark):
         assert r.pieces == (None if text is None else library.encode(text))
 
 
+def test_only_pieces_whose_first_letters_occur_are_searched(monkeypatch):
+    searched, edge = [], PieceModel._edge
+
+    def counted(self, padded, suffixes, rows, *args):
+        searched.append(len(rows))
+        return edge(self, padded, suffixes, rows, *args)
+
+    monkeypatch.setattr(PieceModel, "_edge", counted)
+    model = PieceModel(PIECES)
+    ids, _ = model.encode_texts([b"data processing"])
+    assert ids.tolist() == sentencepiece.SentencePieceProcessor(model_file=PIECES).encode("data processing")
+    assert max(searched) < len(model.sizes) / 20
+
+
 def test_search_equals_sorting_all_scores():
     rng = np.random.default_rng(3)
     vectors = rng.integers(-40, 40, (500, 7))

@@ -9,7 +9,6 @@ neighbouring symbols of a word joins them, until no edge does.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,9 +20,14 @@ from sentencepiece import sentencepiece_model_pb2
 from wxbars.llm.token_cache import WordCache
 
 SPACE = "▁"                       # how the model writes a space
-WORD = re.compile(rb" *[^ ]+| +")       # no piece goes on from a letter to a space
 NORMAL, BYTE, BPE = 1, 6, 2            # codes of the model format
-ROWS_AT_ONCE = 256
+ROWS_AT_ONCE = 1024
+HEAD, LETTER_BITS = 3, 21              # so many letters fit one 64-bit number
+
+
+def _heads(letters: np.ndarray) -> np.ndarray:
+    """The first letters of each row as one number, in the order of the rows."""
+    return (letters[..., 0] << 2 * LETTER_BITS) | (letters[..., 1] << LETTER_BITS) | letters[..., 2]
 
 
 class PieceModel(WordCache):
@@ -50,17 +54,36 @@ class PieceModel(WordCache):
                 self.written[i] = bytes([int(p.piece[1:-1], 16)])
             elif p.type == NORMAL:
                 self.written[i] = p.piece.replace(SPACE, " ").encode()
-        longer = [x for x in pieces if len(x[0]) > 1]
+        longer = sorted(x for x in pieces if len(x[0]) > 1)
         self.sizes = np.array([len(p) for p, _, _ in longer])
         self.numbers = np.array([i for _, i, _ in longer])
         self.scores = np.array([s for _, _, s in longer])
-        self.width = int(self.sizes.max())
+        self.width = max(int(self.sizes.max()), HEAD)
         self.letters = np.zeros((len(longer), self.width), np.int64)
         for row, (p, _, _) in zip(self.letters, longer):
             row[:len(p)] = [ord(c) for c in p]
+        beyond = np.arange(self.width) >= self.sizes[:, None]
+        self.first_head = _heads(self.letters)
+        self.last_head = _heads(np.where(beyond, (1 << LETTER_BITS) - 1, self.letters))
+        self.written_pieces = pa.array(self.written, pa.large_binary())
 
-    def split(self, text: bytes) -> list[bytes]:
-        return WORD.findall(self.prefix + text.replace(SPACE.encode(), b" ")) if text else []
+    def encode_texts(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all texts in turn, and where each text's begin and the last ends.
+
+        A word begins with its text or with the first of its spaces, since no piece
+        goes on from a letter to a space.
+        """
+        spaced = [self.prefix + t.replace(SPACE.encode(), b" ") if t else b"" for t in texts]
+        data = b"".join(spaced)
+        edges = np.r_[0, np.cumsum(np.fromiter(map(len, spaced), np.int64, len(spaced)))]
+        space = np.frombuffer(data, np.uint8) == ord(" ")
+        begins = space & ~np.r_[False, space[:-1]] if len(data) else space
+        begins[edges[edges < len(data)]] = True
+        starts = np.append(np.flatnonzero(begins), len(data))
+        words = pa.LargeBinaryArray.from_buffers(
+            pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(starts), pa.py_buffer(data)])
+        ids, counts = self.encode_flat(words)
+        return ids, np.r_[0, np.cumsum(counts)][np.searchsorted(starts, edges)]
 
     def _suffixes(self, text: np.ndarray) -> np.ndarray:
         """Suffix array by the first `width` letters: ranks of one letter are
@@ -72,28 +95,44 @@ class PieceModel(WordCache):
             covered *= 2
         return np.argsort(rank, kind="stable")
 
-    def _edge(self, text: np.ndarray, suffixes: np.ndarray, after: bool) -> np.ndarray:
-        """First suffix of every piece's range, or the first after it."""
-        low, high = np.zeros(len(self.sizes), np.int64), np.full(len(self.sizes), len(suffixes))
+    def _edge(self, padded: np.ndarray, suffixes: np.ndarray, rows: np.ndarray,
+              low: np.ndarray, high: np.ndarray, after: bool) -> np.ndarray:
+        """First suffix between low and high that begins with the piece of each row,
+        or the first after those."""
         columns = np.arange(self.width)
-        used = columns < self.sizes[:, None]
-        padded = np.r_[text, np.zeros(self.width, np.int64)]
-        while (open_rows := low < high).any():
-            middle = (low + high) // 2
-            found = padded[suffixes[np.minimum(middle, len(suffixes) - 1), None] + columns]
-            differs = (found != self.letters) & used
+        letters, used = self.letters[rows], columns < self.sizes[rows, None]
+        low, high = low.copy(), high.copy()
+        while len(going := np.flatnonzero(low < high)):
+            middle = (low[going] + high[going]) // 2
+            found, wanted = padded[suffixes[middle, None] + columns], letters[going]
+            differs = (found != wanted) & used[going]
             first = differs.argmax(axis=1)[:, None]
-            less = np.take_along_axis(found, first, 1) < np.take_along_axis(self.letters, first, 1)
+            less = np.take_along_axis(found, first, 1) < np.take_along_axis(wanted, first, 1)
             below = np.where(differs.any(axis=1), less[:, 0], after)
-            low = np.where(open_rows & below, middle + 1, low)
-            high = np.where(open_rows & ~below, middle, high)
+            low[going[below]] = middle[below] + 1
+            high[going[~below]] = middle[~below]
         return low
 
+    def _ranges(self, text: np.ndarray, suffixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """First suffix that begins with each piece, and the first after those.
+
+        The first letters leave few suffixes for most pieces, and none for many.
+        """
+        padded = np.r_[text, np.zeros(self.width, np.int64)]
+        heads = _heads(padded[suffixes[:, None] + np.arange(HEAD)])
+        low = np.searchsorted(heads, self.first_head)
+        high = np.searchsorted(heads, self.last_head, side="right")
+        rows = np.flatnonzero((low < high) & (self.sizes > HEAD))
+        begin, end = low[rows], high[rows]
+        low[rows] = self._edge(padded, suffixes, rows, begin, end, False)
+        high[rows] = self._edge(padded, suffixes, rows, low[rows], end, True)
+        return low, high
+
     def _edges(self, text: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Every occurrence of a piece as position * (width + 1) + length, sorted,
         and which piece it is."""
         suffixes = self._suffixes(text)
-        low, high = self._edge(text, suffixes, False), self._edge(text, suffixes, True)
+        low, high = self._ranges(text, suffixes)
         count = high - low
         at = np.repeat(low - (np.cumsum(count) - count), count) + np.arange(count.sum())
         piece = np.repeat(np.arange(len(count)), count)
@@ -121,8 +160,11 @@ class PieceModel(WordCache):
             known = keys[at] == wanted if len(keys) else np.zeros(len(pair), bool)
             pair, span, at = pair[known], span[known], at[known]
             # Each word joins its best pair, the first of equals.
-            by = np.lexsort((pair, -self.scores[pieces[at]], word_of[pair]))
-            best = by[np.r_[True, np.diff(word_of[pair[by]]) > 0]] if len(by) else by
+            score, word = self.scores[pieces[at]], word_of[pair]
+            first = np.flatnonzero(np.diff(word, prepend=-1))
+            highest = np.maximum.reduceat(score, first) if len(first) else score
+            best = np.flatnonzero(score == np.repeat(highest, np.diff(first, append=len(word))))
+            best = best[np.diff(word[best], prepend=-1) > 0]
             joined = pair[best]
             sizes[joined], piece[joined] = span[best], pieces[at[best]]
             keep = np.ones(len(starts), bool)
@@ -161,8 +203,15 @@ class PieceModel(WordCache):
         return out, np.bincount(word_of, weights=counts, minlength=n_words).astype(np.int64)
 
     def decode(self, ids: np.ndarray) -> str:
-        text = b"".join(map(self.written.__getitem__, ids.tolist()))
-        return text.removeprefix(self.prefix).decode("utf-8", "replace")
+        return self.decode_all(ids, np.array([0, len(ids)]))[0]
+
+    def decode_all(self, ids: np.ndarray, edges: np.ndarray) -> list[str]:
+        """The text of each run of ids between two edges."""
+        pieces = self.written_pieces.take(pa.array(ids))
+        ends = np.frombuffer(pieces.buffers()[1], np.int64)[:len(ids) + 1] if len(ids) else edges
+        data, cuts = memoryview(pieces.buffers()[2] or b""), ends[edges].tolist()
+        return [bytes(data[start:end]).removeprefix(self.prefix).decode("utf-8", "replace")
+                for start, end in zip(cuts, cuts[1:])]
 
 
 _MODELS: dict[str, PieceModel] = {}
@@ -191,13 +240,14 @@ def encode_pieces(docs: DataFrame, model_path: str, id_col: str = "doc_id",
             for start in range(0, batch.num_rows, ROWS_AT_ONCE):
                 part = batch.slice(start, ROWS_AT_ONCE)
                 texts = part.column("text").to_pylist()
-                found = [None if t is None else ids.astype(np.int32) for t, ids in
-                         zip(texts, model.encode_all([t or b"" for t in texts]))]
-                back = [None if ids is None or not decoded_col else model.decode(ids)
-                        for ids in found]
+                missing = np.array([t is None for t in texts])
+                ids, edges = model.encode_texts([t or b"" for t in texts])
+                back = model.decode_all(ids, edges) if decoded_col else [None] * len(texts)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("id"), pa.array(found, pa.list_(pa.int32())),
-                     pa.array(back, pa.string())], names=["id", "pieces", "decoded"])
+                    [part.column("id"),
+                     pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids.view(np.int32)),
+                                              mask=pa.array(missing)),
+                     pa.array(back, pa.string(), mask=missing)], names=["id", "pieces", "decoded"])
 
     kind = rows.schema["id"].dataType.simpleString()
     coded = rows.mapInArrow(run, f"id {kind}, pieces array<int>, decoded string")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Collection
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +11,7 @@ import pyarrow as pa
 class WordCache:
     """Encodes texts for a tokenizer that never joins two words.
 
-    Subclasses say how a text splits into words and encode a list of them.
+    Subclasses split texts into words and encode a list of them.
     """
 
     words_at_once = 2_000
@@ -20,9 +20,6 @@ class WordCache:
     def __init__(self) -> None:
         self.clear()
 
-    def split(self, text: bytes) -> list[bytes]:
-        raise NotImplementedError
-
     def encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in turn, and how many each has."""
         raise NotImplementedError
@@ -57,15 +54,3 @@ class WordCache:
         starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
         before = np.cumsum(lengths) - lengths
         return self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())], lengths
-
-    def encode_all(self, texts: list[bytes]) -> Iterator[np.ndarray]:
-        """Ids of each text in turn."""
-        if len(self.codes) > self.cached_words:
-            self.clear()
-        split = [self.split(t) for t in texts]
-        self.learn(set().union(*split))
-        for words in split:
-            codes = np.fromiter(map(self.codes.__getitem__, words), np.int64, len(words))
-            starts, lengths = self.ends[codes], self.ends[codes + 1] - self.ends[codes]
-            before = np.cumsum(lengths) - lengths
-            yield self.ids[np.repeat(starts - before, lengths) + np.arange(lengths.sum())]
